@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from erpwise.functions.measures import int_avg, money_avg
 from erpwise.operators.nested import purchase_lines, vendor_catalogue
 from erpwise.plans.common import asc, desc, shape
+from erpwise.plans.shared_sql import CATALOGUE_ENTRIES_CTE, PURCHASE_LINES_CTE
 from erpwise.sources.tables import Tables, as_tables
 
 Source = Tables | SparkSession
@@ -120,27 +121,6 @@ def vendor_rejected_units(source: Source, data_dir: str | None = None) -> DataFr
 
 # DuckDB SQL over the raw tables, stating each report's result independently.
 
-CATALOGUE_ENTRIES_CTE = """
-catalogue AS (
-  SELECT business_entity_id, name,
-         UNNEST(products_product_id) AS product_id,
-         UNNEST(products_average_lead_time) AS average_lead_time,
-         UNNEST(products_standard_price) AS standard_price
-  FROM vendor)"""
-
-PURCHASE_LINES_CTE = """
-lines AS (
-  SELECT purchase_order_id, vendor_id,
-         UNNEST(lines_purchase_order_detail_id) AS purchase_order_detail_id,
-         UNNEST(lines_order_qty) AS order_qty,
-         UNNEST(lines_product_id) AS product_id,
-         UNNEST(lines_unit_price) AS unit_price,
-         UNNEST(lines_line_total) AS line_total,
-         UNNEST(lines_received_qty) AS received_qty,
-         UNNEST(lines_rejected_qty) AS rejected_qty,
-         UNNEST(lines_stocked_qty) AS stocked_qty
-  FROM purchase_order)"""
-
 VENDOR_LEAD_TIME_SQL = f"""
 WITH {CATALOGUE_ENTRIES_CTE}
 SELECT name AS vendor,
