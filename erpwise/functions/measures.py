@@ -33,19 +33,32 @@ def trunc_div(x: Column, y: Column) -> Column:
     return (x - x % y) / y
 
 
+def int_mean(total: Column, count: Column) -> Column:
+    """Integer ``total / count`` truncated toward zero (bigint); null when count is 0."""
+    return F.when(count > 0, F.call_function("div", total, count))
+
+
 def int_avg(c: Column | str) -> Column:
     """Aggregate: sum of non-null values divided by their count, truncated (bigint)."""
     c = _col(c)
-    return F.when(F.count(c) > 0, F.call_function("div", F.sum(c), F.count(c)))
+    return int_mean(F.sum(c), F.count(c))
+
+
+def truncated_mean(total: Column, count: Column, scale: int = 4) -> Column:
+    """``total / count`` truncated toward zero to ``scale`` places; null when count is 0.
+
+    Use it to finish a mean from partial sums and counts (for instance after
+    aggregating per id and then per name).
+    """
+    units = total * F.lit(Decimal(10) ** scale)
+    mean = trunc_div(units, count) * F.lit(Decimal(1).scaleb(-scale))
+    return F.when(count > 0, mean).cast(f"decimal(38,{scale})")
 
 
 def money_avg(c: Column | str, scale: int = 4) -> Column:
     """Aggregate: mean of non-null values truncated toward zero to ``scale`` places."""
     c = _col(c)
-    factor = F.lit(Decimal(10) ** scale)
-    units = F.sum(c) * factor
-    mean = trunc_div(units, F.count(c)) * F.lit(Decimal(1).scaleb(-scale))
-    return F.when(F.count(c) > 0, mean).cast(f"decimal(38,{scale})")
+    return truncated_mean(F.sum(c), F.count(c), scale)
 
 
 def ratio2(numerator: Column, denominator: Column) -> Column:

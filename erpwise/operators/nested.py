@@ -15,6 +15,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from erpwise.sources.tables import Tables
 
@@ -42,13 +43,19 @@ CATALOGUE_FIELDS = (
 
 
 def unnest(df: DataFrame, prefix: str, fields: Iterable[str], keep: Iterable[str]) -> DataFrame:
-    """One row per position of the ``{prefix}{field}`` lists, beside the ``keep`` columns.
+    """One row per position of the ``{prefix}*`` lists, beside the ``keep`` columns.
 
-    Output columns are ``keep`` followed by ``fields`` (named without the prefix).
+    Positions run to the longest list of the prefix; a null list counts as
+    empty and a shorter list reads as null beyond its end, so a record survives
+    even when one of its lists is missing.  Output columns are ``keep`` followed
+    by ``fields`` (named without the prefix).
     """
     fields = list(fields)
     keep = list(keep)
-    zipped = F.arrays_zip(*[F.col(prefix + f).alias(f) for f in fields])
+    lists = [f for f in df.schema.fields if f.name.startswith(prefix) and isinstance(f.dataType, T.ArrayType)]
+    zipped = F.arrays_zip(
+        *[F.coalesce(F.col(f.name), F.array().cast(f.dataType)).alias(f.name[len(prefix):]) for f in lists]
+    )
     inner = F.col("_record")
     return df.select(*keep, F.explode(zipped).alias("_record")).select(
         *keep, *[inner.getField(f).alias(f) for f in fields]
