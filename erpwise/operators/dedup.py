@@ -14,7 +14,7 @@ skip the shuffle entirely.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -22,19 +22,28 @@ from erpwise.sources.schemas import COPY_KEYS
 from erpwise.sources.tables import Tables
 
 
-def distinct_rows(t: Tables, table: str, columns: Iterable[str]) -> DataFrame:
-    """``columns`` of ``table`` with one row per id; the id column is always kept."""
+def distinct_rows(
+    t: Tables, table: str, columns: Iterable[str], keep_if: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """``columns`` of ``table`` with one row per id; the id column is always kept.
+
+    ``keep_if`` narrows the rows before the copies are removed (a filter or a
+    semi-join); since copies are identical, narrowing first gives the same rows
+    and shuffles less.
+    """
     key = COPY_KEYS[table]
     columns = list(dict.fromkeys([key, *columns]))
     df = t[table].select(*columns)
+    if keep_if is not None:
+        df = keep_if(df)
     if t.has_copies(table):
         df = df.dropDuplicates([key])
     return df
 
 
-def sales_lines(t: Tables, *columns: str) -> DataFrame:
+def sales_lines(t: Tables, *columns: str, keep_if: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Distinct sales order lines (one per sales_order_detail_id)."""
-    return distinct_rows(t, "sales_order_detail", columns)
+    return distinct_rows(t, "sales_order_detail", columns, keep_if)
 
 
 def stock_movements(t: Tables, *columns: str) -> DataFrame:
