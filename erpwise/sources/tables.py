@@ -157,3 +157,15 @@ def scan_table(source: Tables | SparkSession, data_dir: str | None = None, table
     """
     t = as_tables(source, data_dir)
     return typed_view(t[table], table)
+
+
+SCAN_PRODUCT_SQL = """
+SELECT product_id, product_number, name, make_flag, color, safety_stock_level, reorder_point, standard_cost,
+       list_price, weight,
+       CASE WHEN product_subcategory_id IS NULL AND subcategory_name IS NULL AND product_category_id IS NULL
+                 AND category_name IS NULL THEN NULL
+            ELSE struct_pack(product_subcategory_id := product_subcategory_id, name := subcategory_name,
+                             product_category_id := product_category_id, category_name := category_name) END
+         AS subcategory,
+       special_offer_ids, sell_start_date, discontinued_date, modified_date
+FROM product"""
