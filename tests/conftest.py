@@ -23,7 +23,7 @@ def scale_dir(name: str) -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="erpwise-tests-")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("erpwise-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
