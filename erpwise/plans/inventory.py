@@ -3,7 +3,7 @@
 Inventory holds one row per product and location.  Stock is summed per
 product id before meeting the product names, so the join carries one row per
 product rather than one per inventory row; reports keyed by name then merge
-namesakes, as the original reports did.
+namesakes, since they are defined per name.
 """
 
 from __future__ import annotations

@@ -1,10 +1,10 @@
 """Manufacturing reports: bills of materials, component stock, production cost.
 
-The one-level reports read every BOM row whatever its dates, as the original
-reports did; the multi-level explosion and cost roll-up read current rows only.
-Where the original joined facts to BOM rows many-to-many (stock or output
-repeated once per BOM row), the same totals come from counting BOM rows per
-id and multiplying, so the expansion is never built.
+The one-level reports read every BOM row whatever its dates; the multi-level
+explosion and cost roll-up read current rows only.  Where a report's
+definition repeats a fact once per BOM row (stock or output counted per row of
+a many-to-many match), the same totals come from counting BOM rows per id and
+multiplying, so the expansion is never built.
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ def component_where_used(source: Source, data_dir: str | None = None) -> DataFra
 
 
 def component_stock(source: Source, data_dir: str | None = None) -> DataFrame:
-    """Component stock per name, repeated once per BOM row using the component (as originally written).
+    """Component stock per name, repeated once per BOM row using the component (by definition).
 
     A component in one assembly and one top-level row, with stock 7, gives 14.
     """
@@ -111,7 +111,7 @@ def component_stock_once(source: Source, data_dir: str | None = None) -> DataFra
 def bom_stock_coverage(source: Source, data_dir: str | None = None) -> DataFrame:
     """Quantity each assembly needs per component beside that component's stock.
 
-    As originally written, stock repeats once per BOM row of the group.
+    By definition, stock repeats once per BOM row of the group.
     """
     t = as_tables(source, data_dir)
     rows = _bom(t).groupBy("assembly_id", "component_id", "per_assembly_qty").agg(F.count(F.lit(1)).alias("rows"))
@@ -217,7 +217,7 @@ def _sold(t: Tables) -> DataFrame:
 
 
 def output_vs_complexity(source: Source, data_dir: str | None = None) -> DataFrame:
-    """Units produced per assembly name, repeated once per BOM row (as originally written),
+    """Units produced per assembly name, repeated once per BOM row (by definition),
     beside the number of distinct components.  10 made of a two-row assembly gives 20."""
     t = as_tables(source, data_dir)
     out = _complexity(t, _produced(t), "produced", repeat_per_bom_row=True)
@@ -232,7 +232,7 @@ def output_vs_complexity_once(source: Source, data_dir: str | None = None) -> Da
 
 
 def sales_vs_complexity(source: Source, data_dir: str | None = None) -> DataFrame:
-    """Units sold per assembly name, repeated once per BOM row (as originally written),
+    """Units sold per assembly name, repeated once per BOM row (by definition),
     beside the number of distinct components."""
     t = as_tables(source, data_dir)
     out = _complexity(t, _sold(t), "sold", repeat_per_bom_row=True)

@@ -2,9 +2,9 @@
 
 Purchase lines are flattened from their orders without a shuffle, totalled per
 product id (map-side partial aggregation absorbs a heavily bought product), and
-only then named.  The stock-per-vendor reports reproduce the original
-many-to-many join - stock repeated once per purchase line - without building
-it: lines are counted per (vendor id, product id), stock is summed per product
+only then named.  The stock-per-vendor reports are defined by a
+many-to-many match - stock repeated once per purchase line - computed without
+building it: lines are counted per (vendor id, product id), stock is summed per product
 (and location), and the product of the two gives the same totals.
 """
 
@@ -201,7 +201,7 @@ def _vendor_stock_value(t: Tables, once: bool, keep: DataFrame | None) -> DataFr
 def vendor_location_stock(source: Source, data_dir: str | None = None) -> DataFrame:
     """Stock per vendor, product and location name, repeated once per purchase line.
 
-    As originally written: three lines for a product with 10 and 5 units at two
+    By definition: three lines for a product with 10 and 5 units at two
     locations give 30 and 15.  Computed from line counts times stock, so the
     line-by-inventory expansion is never materialised.
     """

@@ -123,7 +123,7 @@ def store_channel_products(source: Source, data_dir: str | None = None) -> DataF
 
 
 def store_accounts_without_orders(source: Source, data_dir: str | None = None) -> DataFrame:
-    """The store name once per store account without any order (as originally written).
+    """The store name once per store account without any order (by definition).
 
     A store with one active and one idle account appears once; with two idle
     accounts, twice; with no account, never.  See ``stores_without_orders``.

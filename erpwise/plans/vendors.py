@@ -95,9 +95,9 @@ def vendor_units_ordered(source: Source, data_dir: str | None = None) -> DataFra
 def vendor_received_by_line_id(source: Source, data_dir: str | None = None) -> DataFrame:
     """Received units per vendor where an order id is matched to a purchase *line* id.
 
-    Kept as the original report wrote it (it was labelled "rejected units"): a
-    header matches every line, of any order, whose purchase_order_detail_id
-    equals the header's purchase_order_id.  Only vendors with a positive total.
+    This report is defined by that match, and its figures have been published
+    under the label "rejected units": a header matches every line, of any
+    order, whose purchase_order_detail_id equals the header's purchase_order_id.  Only vendors with a positive total.
     """
     t = as_tables(source, data_dir)
     lines = purchase_lines(t, ["purchase_order_detail_id", "received_qty"], keep=[])

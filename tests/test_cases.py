@@ -1,4 +1,4 @@
-"""Hand-computed cases: boundaries, nulls, ties, copies and the as-written quirks.
+"""Hand-computed cases: boundaries, nulls, ties, copies and the repeat-per-match definitions.
 
 Every input here is a handful of rows built by the test, with expected values
 worked out by hand from each report's definition.
