@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erpwise.functions.measures import int_avg, money_avg
+from erpwise.functions.measures import int_avg, money_avg, truncated_mean
 from erpwise.operators.nested import purchase_lines, vendor_catalogue
 from erpwise.plans.common import asc, desc, shape
 from erpwise.plans.shared_sql import CATALOGUE_ENTRIES_CTE, PURCHASE_LINES_CTE
@@ -121,6 +121,46 @@ def vendor_rejected_units(source: Source, data_dir: str | None = None) -> DataFr
 
 # DuckDB SQL over the raw tables, stating each report's result independently.
 
+def vendor_price_trend(source: Source, data_dir: str | None = None) -> DataFrame:
+    """Purchase prices per vendor name, product name and calendar quarter of the order date.
+
+    Per group: purchase lines, units ordered, the mean unit price over the lines
+    with a price, the lowest and highest unit price, and the unit cost (line
+    value over units).  Both means are truncated toward zero to 4 places, and
+    each is null when there is nothing to divide by.  Lines are totalled per
+    vendor id, product id and quarter before the names are joined, so a heavily
+    bought product collapses map-side.  Lines of unknown vendors or products
+    drop out; orders without a date form a group with a null year and quarter.
+    """
+    t = as_tables(source, data_dir)
+    lines = purchase_lines(t, ["product_id", "order_qty", "unit_price", "line_total"], keep=["vendor_id", "order_date"])
+    date = F.col("order_date")
+    per_id = lines.groupBy("vendor_id", "product_id", F.year(date).alias("year"), F.quarter(date).alias("quarter")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("order_qty").alias("units"),
+        F.sum("unit_price").alias("price_sum"),
+        F.count("unit_price").alias("priced"),
+        F.min("unit_price").alias("min_price"),
+        F.max("unit_price").alias("max_price"),
+        F.sum("line_total").alias("value"),
+    )
+    products = t["product"].select("product_id", F.col("name").alias("product"))
+    joined = per_id.join(_vendor_names(t), "vendor_id").join(products, "product_id")
+    out = joined.groupBy("vendor", "product", "year", "quarter").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("units").alias("units"),
+        truncated_mean(F.sum("price_sum"), F.sum("priced")).alias("avg_price"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        truncated_mean(F.sum("value"), F.sum("units")).alias("unit_cost"),
+    )
+    return shape(
+        out,
+        "vendor string, product string, year int, quarter int, lines bigint, units bigint, "
+        "avg_price decimal(19,4), min_price decimal(19,4), max_price decimal(19,4), unit_cost decimal(19,4)",
+    ).orderBy(asc("vendor"), asc("product"), asc("year"), asc("quarter"))
+
+
 VENDOR_LEAD_TIME_SQL = f"""
 WITH {CATALOGUE_ENTRIES_CTE}
 SELECT name AS vendor,
@@ -176,3 +216,24 @@ SELECT v.name AS vendor, CAST(sum(l.rejected_qty) AS DECIMAL(19,2)) AS rejected
 FROM lines l JOIN vendor v ON l.vendor_id = v.business_entity_id
 GROUP BY v.name
 HAVING sum(l.rejected_qty) > 0"""
+
+VENDOR_PRICE_TREND_SQL = """
+WITH priced AS (
+  SELECT vendor_id, order_date,
+         UNNEST(lines_product_id) AS product_id,
+         UNNEST(lines_order_qty) AS order_qty,
+         UNNEST(lines_unit_price) AS unit_price,
+         UNNEST(lines_line_total) AS line_total
+  FROM purchase_order)
+SELECT v.name AS vendor, p.name AS product,
+       CAST(year(l.order_date) AS INTEGER) AS year, CAST(quarter(l.order_date) AS INTEGER) AS quarter,
+       count(*) AS lines, CAST(sum(l.order_qty) AS BIGINT) AS units,
+       CAST(CAST(CAST(sum(l.unit_price * 10000) AS HUGEINT) // nullif(count(l.unit_price), 0) AS DECIMAL(30,0))
+            * CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(19,4)) AS avg_price,
+       CAST(min(l.unit_price) AS DECIMAL(19,4)) AS min_price, CAST(max(l.unit_price) AS DECIMAL(19,4)) AS max_price,
+       CAST(CAST(CAST(sum(l.line_total * 1000000) AS HUGEINT) // nullif(CAST(sum(l.order_qty) AS HUGEINT) * 100, 0)
+            AS DECIMAL(30,0)) * CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(19,4)) AS unit_cost
+FROM priced l
+JOIN vendor v ON l.vendor_id = v.business_entity_id
+JOIN product p ON l.product_id = p.product_id
+GROUP BY v.name, p.name, year(l.order_date), quarter(l.order_date)"""

@@ -71,6 +71,35 @@ def test_top_purchase_orders_break_ties_by_id(spark):
     assert [r.purchase_order_id for r in vendors.top_purchase_orders(t, n=2).collect()] == [2, 1]
 
 
+def test_vendor_price_trend_truncates_and_splits_quarters(spark):
+    def dated(poid, vendor_id, when, **lines):
+        row = order(poid, vendor_id, **lines)
+        row["order_date"] = when
+        return row
+
+    march, april = datetime(2022, 3, 31, 23, 59), datetime(2022, 4, 1)
+    t = tables(
+        spark,
+        product=[product(1, "bolt"), product(2, "nut")],
+        vendor=[vendor(10, "A"), vendor(11, "A"), vendor(20, "B")],
+        purchase_order=[
+            # Prices 1, 1 and 0 over 2 + 1 + 1 units: mean price 0.6666, unit cost 3 / 4 = 0.75.
+            dated(1, 10, march, product_id=[1, 1], order_qty=[2, 1], unit_price=[d(1), d(1)], line_total=[d(2), d(1)]),
+            dated(2, 11, march, product_id=[1], order_qty=[1], unit_price=[d(0)], line_total=[d(0)]),
+            # The next quarter, a line without a price and a line of an unknown product.
+            dated(3, 10, april, product_id=[1, 1, 9], order_qty=[3, 0, 5], unit_price=[d(2), None, d(4)],
+                  line_total=[d(6), d(0), d(20)]),
+            # Zero units leave the unit cost undefined.
+            dated(4, 20, april, product_id=[2], order_qty=[0], unit_price=[d("2.5")], line_total=[d(0)]),
+        ],
+    )
+    assert rows(vendors.vendor_price_trend(t)) == [
+        ("A", "bolt", 2022, 1, 3, 4, Decimal("0.6666"), Decimal("0.0000"), Decimal("1.0000"), Decimal("0.7500")),
+        ("A", "bolt", 2022, 2, 2, 3, Decimal("2.0000"), Decimal("2.0000"), Decimal("2.0000"), Decimal("2.0000")),
+        ("B", "nut", 2022, 2, 1, 0, Decimal("2.5000"), Decimal("2.5000"), Decimal("2.5000"), None),
+    ]
+
+
 def test_stock_threshold_is_strict(spark):
     t = tables(
         spark,
