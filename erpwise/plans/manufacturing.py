@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erpwise.functions.measures import ratio2
+from erpwise.functions.measures import int_mean, ratio2
 from erpwise.operators.dedup import sales_lines
 from erpwise.operators.graph import PATH_QTY, current_edges, explode_edges
 from erpwise.operators.nested import list_sum
@@ -279,6 +279,50 @@ def bom_rollup_cost(source: Source, data_dir: str | None = None) -> DataFrame:
     return shape(out, "product_id bigint, leaves bigint, leaves_missing_cost bigint, rolled_cost decimal(38,6)")
 
 
+def work_order_lateness_by_month(source: Source, data_dir: str | None = None) -> DataFrame:
+    """Work orders due per product name and calendar month of the due date, and how late they finished.
+
+    Per group: work orders, finished orders (with an end date), late orders
+    (finished after the due date; open orders are not late), late_pct (late
+    over work orders, rounded half away from zero to 2 places) and
+    avg_days_late (calendar days from due date to end date, averaged over the
+    late orders and truncated; null without late orders).  Orders are counted
+    per product id and month first, then named; namesakes merge, and orders of
+    unknown products drop out.
+    """
+    t = as_tables(source, data_dir)
+    due, end = F.col("due_date"), F.col("end_date")
+    late = F.coalesce(end > due, F.lit(False))
+    days = F.datediff(end.cast("date"), due.cast("date"))
+    per_id = t["work_order"].groupBy("product_id", F.year(due).alias("year"), F.month(due).alias("month")).agg(
+        F.count(F.lit(1)).alias("work_orders"),
+        F.count(end).alias("finished"),
+        F.count_if(late).alias("late"),
+        F.sum(F.when(late, days)).alias("days_late"),
+    )
+    measures = ["work_orders", "finished", "late", "days_late"]
+    per_name = (
+        per_id.join(_names(t, "product_id", "product"), "product_id")
+        .groupBy("product", "year", "month")
+        .agg(*[F.sum(m).alias(m) for m in measures])
+    )
+    out = per_name.select(
+        "product",
+        "year",
+        "month",
+        "work_orders",
+        "finished",
+        "late",
+        ratio2(F.col("late") * 100, F.col("work_orders")).alias("late_pct"),
+        int_mean(F.col("days_late"), F.col("late")).alias("avg_days_late"),
+    )
+    return shape(
+        out,
+        "product string, year int, month int, work_orders bigint, finished bigint, late bigint, "
+        "late_pct decimal(38,2), avg_days_late bigint",
+    ).orderBy(asc("product"), asc("year"), asc("month"))
+
+
 BOM_COMPONENTS_SQL = """
 SELECT a.name AS product, c.name AS component, b.per_assembly_qty
 FROM bill_of_materials b
@@ -437,3 +481,18 @@ SELECT l.root AS product_id, count(*) AS leaves, count(*) FILTER (WHERE p.standa
        CAST(coalesce(sum(l.qty * p.standard_cost), 0) AS DECIMAL(38,6)) AS rolled_cost
 FROM leaves l LEFT JOIN product p ON p.product_id = l.node
 GROUP BY l.root"""
+
+WORK_ORDER_LATENESS_BY_MONTH_SQL = """
+WITH w AS (
+  SELECT p.name AS product, CAST(year(w.due_date) AS INTEGER) AS year, CAST(month(w.due_date) AS INTEGER) AS month,
+         count(*) AS work_orders, count(w.end_date) AS finished,
+         count(*) FILTER (WHERE w.end_date > w.due_date) AS late,
+         sum(date_diff('day', CAST(w.due_date AS DATE), CAST(w.end_date AS DATE)))
+           FILTER (WHERE w.end_date > w.due_date) AS days_late
+  FROM work_order w JOIN product p ON w.product_id = p.product_id
+  GROUP BY p.name, year(w.due_date), month(w.due_date))
+SELECT product, year, month, work_orders, finished, late,
+       CAST((CAST(late AS HUGEINT) * 20000 + work_orders) // (work_orders * 2) AS DECIMAL(38,0))
+         * CAST(0.01 AS DECIMAL(3,2)) AS late_pct,
+       CAST(CASE WHEN late = 0 THEN NULL ELSE days_late // late END AS BIGINT) AS avg_days_late
+FROM w"""

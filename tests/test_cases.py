@@ -100,6 +100,32 @@ def test_vendor_price_trend_truncates_and_splits_quarters(spark):
     ]
 
 
+def test_work_order_lateness_by_month(spark):
+    def wo(i, pid, due, end):
+        return {"work_order_id": i, "product_id": pid, "order_qty": 1, "due_date": due, "end_date": end}
+
+    jan = datetime(2022, 1, 10, 12)
+    t = tables(
+        spark,
+        product=[product(1, "frame"), product(2, "frame"), product(3, "wheel")],
+        work_order=[
+            wo(1, 1, jan, jan + timedelta(days=3)),  # 3 days late
+            wo(2, 2, jan, jan + timedelta(hours=2)),  # late the same day: 0 days
+            wo(3, 1, jan, jan - timedelta(days=1)),  # early
+            wo(4, 1, jan, None),  # open, so not late
+            wo(5, 3, datetime(2022, 2, 1), datetime(2022, 2, 1)),  # on time
+            wo(6, 3, None, jan),  # no due date: its own group, never late
+            wo(7, 9, jan, jan + timedelta(days=30)),  # unknown product drops out
+        ],
+    )
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in manufacturing.work_order_lateness_by_month(t).collect()}
+    assert got == {
+        ("frame", 2022, 1): (4, 3, 2, Decimal("50.00"), 1),
+        ("wheel", 2022, 2): (1, 1, 0, Decimal("0.00"), None),
+        ("wheel", None, None): (1, 1, 0, Decimal("0.00"), None),
+    }
+
+
 def test_stock_threshold_is_strict(spark):
     t = tables(
         spark,
