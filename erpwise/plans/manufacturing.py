@@ -9,12 +9,14 @@ multiplying, so the expansion is never built.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpwise.functions.measures import int_mean, ratio2
 from erpwise.operators.dedup import sales_lines
-from erpwise.operators.graph import PATH_QTY, current_edges, explode_edges
+from erpwise.operators.graph import PATH_QTY, current_edges, edges_valid_on, explode_edges
 from erpwise.operators.nested import list_sum
 from erpwise.plans.common import asc, desc, shape
 from erpwise.plans.shared_sql import SALES_LINES_CTE
@@ -257,6 +259,19 @@ def bom_explosion(source: Source, data_dir: str | None = None) -> DataFrame:
     return shape(out, "assembly_id bigint, component_id bigint, min_depth int, total_qty decimal(38,6)")
 
 
+def bom_explosion_as_of(source: Source, data_dir: str | None = None, as_of: datetime | None = None) -> DataFrame:
+    """Every component each assembly needs through all levels of the BOM in force on ``as_of``.
+
+    A BOM row is in force when it started on or before ``as_of`` and has no end
+    date or ends after it.  The default date is the latest start date in the
+    table, so the result shows the structure after the most recent change.
+    Columns and exact quantities are those of :func:`bom_explosion`.
+    """
+    t = as_tables(source, data_dir)
+    out = explode_edges(edges_valid_on(t["bill_of_materials"], as_of))
+    return shape(out, "assembly_id bigint, component_id bigint, min_depth int, total_qty decimal(38,6)")
+
+
 def bom_rollup_cost(source: Source, data_dir: str | None = None) -> DataFrame:
     """Material cost of one unit of every assembly, rolled up through all current BOM levels.
 
@@ -496,3 +511,20 @@ SELECT product, year, month, work_orders, finished, late,
          * CAST(0.01 AS DECIMAL(3,2)) AS late_pct,
        CAST(CASE WHEN late = 0 THEN NULL ELSE days_late // late END AS BIGINT) AS avg_days_late
 FROM w"""
+
+BOM_EXPLOSION_AS_OF_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT product_assembly_id AS a, component_id AS c, CAST(sum(per_assembly_qty) AS DECIMAL(9,2)) AS q
+  FROM bill_of_materials
+  WHERE product_assembly_id IS NOT NULL
+    AND start_date <= (SELECT max(start_date) FROM bill_of_materials)
+    AND (end_date IS NULL OR end_date > (SELECT max(start_date) FROM bill_of_materials))
+  GROUP BY 1, 2),
+paths(root, node, qty, depth) AS (
+  SELECT a, c, CAST(q AS DECIMAL(26,12)), 1 FROM edges
+  UNION ALL
+  SELECT p.root, e.c, CAST(p.qty * e.q AS DECIMAL(26,12)), p.depth + 1
+  FROM paths p JOIN edges e ON p.node = e.a)
+SELECT root AS assembly_id, node AS component_id, CAST(min(depth) AS INTEGER) AS min_depth,
+       CAST(sum(qty) AS DECIMAL(38,6)) AS total_qty
+FROM paths GROUP BY root, node"""

@@ -280,6 +280,50 @@ def test_bom_explosion_sums_paths(spark):
     assert cost == [(1, 1, 0, Decimal("11.250000")), (2, 1, 0, Decimal("4.500000"))]
 
 
+def test_bom_explosion_as_of_takes_rows_in_force(spark):
+    def edge(i, a, c, q, start, end=None):
+        return {
+            "bill_of_materials_id": i,
+            "product_assembly_id": a,
+            "component_id": c,
+            "per_assembly_qty": d(q),
+            "start_date": start,
+            "end_date": end,
+        }
+
+    day = timedelta(days=1)
+    t = tables(
+        spark,
+        bill_of_materials=[
+            edge(1, 1, 2, 2, T0),
+            edge(2, 2, 3, 3, T0, end=T0 + 10 * day),  # replaced on day 10 by row 3
+            edge(3, 2, 3, 5, T0 + 10 * day),
+            edge(4, 1, 4, 1, T0 + 20 * day),  # added on day 20
+            edge(5, 1, 5, 7, T0, end=T0 + 5 * day),  # dropped on day 5
+        ],
+    )
+
+    def at(when=None):
+        return rows(manufacturing.bom_explosion_as_of(t, as_of=when))
+
+    assert at(T0 + 2 * day) == [
+        (1, 2, 1, Decimal("2.000000")),
+        (1, 3, 2, Decimal("6.000000")),
+        (1, 5, 1, Decimal("7.000000")),
+        (2, 3, 1, Decimal("3.000000")),
+    ]
+    # On day 10 row 2 has ended and row 3 has started.
+    assert at(T0 + 10 * day) == [(1, 2, 1, Decimal("2.000000")), (1, 3, 2, Decimal("10.000000")), (2, 3, 1, Decimal("5.000000"))]
+    # The default is the latest start date: day 20.
+    assert at() == [
+        (1, 2, 1, Decimal("2.000000")),
+        (1, 3, 2, Decimal("10.000000")),
+        (1, 4, 1, Decimal("1.000000")),
+        (2, 3, 1, Decimal("5.000000")),
+    ]
+    assert at(T0 - day) == []
+
+
 def test_bom_explosion_fails_on_cycle(spark):
     t = tables(
         spark,
