@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from erpwise.functions.measures import money_avg
+from erpwise.functions.measures import money_avg, ratio2
 from erpwise.operators.dedup import sales_lines
 from erpwise.plans.common import asc, desc, shape
 from erpwise.plans.shared_sql import SALES_LINES_CTE
@@ -165,6 +165,29 @@ def top_stock_positions(source: Source, data_dir: str | None = None, n: int = 10
     return shape(top, "product string, location string, quantity int")
 
 
+def stock_turnover(source: Source, data_dir: str | None = None) -> DataFrame:
+    """Units sold against stock held, per product name: slow movers have a low turnover.
+
+    Every known product appears, with sold (units over distinct sales lines; 0
+    without sales), stock (current units across locations; 0 without
+    inventory) and turnover_pct = sold * 100 / stock, rounded half away from
+    zero to 2 places and null without stock.  The tables hold only today's
+    stock, so it stands in for the mean stock held.  Sales and stock are
+    totalled per product id before the names are joined; namesakes merge.
+    """
+    t = as_tables(source, data_dir)
+    sold = sales_lines(t, "product_id", "order_qty").groupBy("product_id").agg(F.sum("order_qty").alias("sold"))
+    stock = t["product_inventory"].groupBy("product_id").agg(F.sum("quantity").alias("stock"))
+    joined = _product_names(t).join(sold, "product_id", "left").join(stock, "product_id", "left")
+    per_name = joined.groupBy("product").agg(
+        F.coalesce(F.sum("sold"), F.lit(0)).alias("sold"), F.coalesce(F.sum("stock"), F.lit(0)).alias("stock")
+    )
+    out = per_name.withColumn("turnover_pct", ratio2(F.col("sold") * 100, F.col("stock")))
+    return shape(out, "product string, sold bigint, stock bigint, turnover_pct decimal(38,2)").orderBy(
+        asc("turnover_pct"), asc("product")
+    )
+
+
 PRODUCT_STOCK_SQL = """
 SELECT p.product_id, p.name AS product, CAST(sum(i.quantity) AS BIGINT) AS stock
 FROM product p JOIN product_inventory i ON p.product_id = i.product_id
@@ -237,3 +260,19 @@ FROM product p JOIN product_inventory i ON p.product_id = i.product_id
 ORDER BY i.quantity DESC NULLS LAST, p.name COLLATE "binary" ASC NULLS FIRST,
          i.location_name COLLATE "binary" ASC NULLS FIRST
 LIMIT 10"""
+
+STOCK_TURNOVER_SQL = f"""
+WITH {SALES_LINES_CTE},
+sold AS (SELECT product_id, sum(order_qty) AS sold FROM sales_lines GROUP BY product_id),
+stock AS (SELECT product_id, sum(quantity) AS stock FROM product_inventory GROUP BY product_id),
+per_name AS (
+  SELECT p.name AS product, CAST(coalesce(sum(s.sold), 0) AS BIGINT) AS sold,
+         CAST(coalesce(sum(i.stock), 0) AS BIGINT) AS stock
+  FROM product p LEFT JOIN sold s ON s.product_id = p.product_id LEFT JOIN stock i ON i.product_id = p.product_id
+  GROUP BY p.name)
+SELECT product, sold, stock,
+       CAST(CASE WHEN stock = 0 THEN NULL
+                 ELSE (CASE WHEN (sold < 0) <> (stock < 0) THEN -1 ELSE 1 END)
+                      * ((CAST(abs(sold) AS HUGEINT) * 20000 + abs(stock)) // (abs(stock) * 2)) END
+            AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2)) AS turnover_pct
+FROM per_name"""

@@ -126,6 +126,28 @@ def test_work_order_lateness_by_month(spark):
     }
 
 
+def test_stock_turnover(spark):
+    def line(i, pid, qty):
+        return {"sales_order_id": 1, "sales_order_detail_id": i, "product_id": pid, "order_qty": qty}
+
+    def inv(pid, loc, qty):
+        return {"product_id": pid, "location_id": loc, "quantity": qty}
+
+    t = tables(
+        spark,
+        product=[product(1, "bolt"), product(2, "nut"), product(3, "nut"), product(4, "gear"), product(5, "pin")],
+        sales_order_detail=[line(1, 1, 2), line(1, 1, 2), line(2, 1, 1), line(3, 2, 1), line(4, 4, 5), line(5, 9, 50)],
+        product_inventory=[inv(1, 1, 4), inv(1, 2, 2), inv(2, 1, 3), inv(3, 1, 3), inv(5, 1, 10)],
+    )
+    got = {r.product: (r.sold, r.stock, r.turnover_pct) for r in inventory.stock_turnover(t).collect()}
+    assert got == {
+        "bolt": (3, 6, Decimal("50.00")),  # the resent line counts once
+        "nut": (1, 6, Decimal("16.67")),  # namesakes merge; 16.666... rounds up
+        "gear": (5, 0, None),  # no stock: no turnover
+        "pin": (0, 10, Decimal("0.00")),  # the slow mover
+    }
+
+
 def test_stock_threshold_is_strict(spark):
     t = tables(
         spark,
