@@ -13,6 +13,8 @@ Reports can then run on the loaded tables without de-duplicating again::
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,31 +37,44 @@ def _count(df: DataFrame, table: str, column: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(column)).select(F.lit(table).alias("table_name"), column)
 
 
-def load_erp_tables(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+def _load_table(spark: SparkSession, raw_dir: str, out_dir: str, table: str) -> list[DataFrame]:
+    """Write one table's loaded and quarantined rows; return its three (lazy) counts."""
+    raw = _read_raw(spark, raw_dir, table)
+    typed = conform(raw, table, keep_extra=False)
+    key = F.col(key_column(table))
+    # Both halves read the same files; the IS NULL filter reaches the Parquet scan, so
+    # row groups without a null key are skipped by their statistics.
+    loaded, quarantined = typed.filter(key.isNotNull()), typed.filter(key.isNull())
+    if table in COPY_KEYS:
+        loaded = loaded.dropDuplicates([COPY_KEYS[table]])
+        quarantined = quarantined.dropDuplicates([COPY_KEYS[table]])
+    loaded.write.mode("overwrite").parquet(f"{out_dir}/tables/{table}")
+    quarantined.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{table}")
+    return [
+        _count(raw, table, "rows_read"),
+        _count(spark.read.parquet(f"{out_dir}/tables/{table}"), table, "rows_loaded"),
+        _count(spark.read.parquet(f"{out_dir}/quarantine/{table}"), table, "rows_quarantined"),
+    ]
+
+
+def load_erp_tables(
+    spark: SparkSession, raw_dir: str, out_dir: str | None = None, concurrent_tables: int = 4
+) -> DataFrame:
     """Load the twelve raw extracts into typed tables; report rows read, loaded and quarantined.
 
     Writes ``{out_dir}/tables/{name}`` and ``{out_dir}/quarantine/{name}``.  A row
     with a null first column is quarantined; a row repeating the id of an earlier
     sales line or stock movement is a copy and is neither loaded nor quarantined.
     Every other row is loaded unchanged, orphans and null measures included.
+
+    The tables are independent, so up to ``concurrent_tables`` of them are
+    written at once (separate Spark jobs submitted from driver threads); small
+    tables then share the executors instead of each leaving most of them idle.
     """
     out_dir = (out_dir or default_output_dir(spark, "erpwise_load")).rstrip("/")
-    counts: list[DataFrame] = []
-    for table in TABLE_NAMES:
-        raw = _read_raw(spark, raw_dir, table)
-        typed = conform(raw, table, keep_extra=False)
-        key = F.col(key_column(table))
-        loaded, quarantined = typed.filter(key.isNotNull()), typed.filter(key.isNull())
-        if table in COPY_KEYS:
-            loaded = loaded.dropDuplicates([COPY_KEYS[table]])
-            quarantined = quarantined.dropDuplicates([COPY_KEYS[table]])
-        loaded.write.mode("overwrite").parquet(f"{out_dir}/tables/{table}")
-        quarantined.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{table}")
-        counts += [
-            _count(raw, table, "rows_read"),
-            _count(spark.read.parquet(f"{out_dir}/tables/{table}"), table, "rows_loaded"),
-            _count(spark.read.parquet(f"{out_dir}/quarantine/{table}"), table, "rows_quarantined"),
-        ]
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_tables)) as pool:
+        per_table = list(pool.map(lambda table: _load_table(spark, raw_dir, out_dir, table), TABLE_NAMES))
+    counts = [part for parts in per_table for part in parts]
     columns = ["rows_read", "rows_loaded", "rows_quarantined"]
     stacked = None
     for part in counts:
