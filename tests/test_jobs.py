@@ -40,6 +40,18 @@ def test_scan_table_returns_every_row_in_declared_shape(spark):
         assert scan_table(spark, folder, name).count() == spark.read.parquet(os.path.join(folder, f"{name}.parquet")).count()
 
 
+def test_concurrent_load_matches_a_sequential_one(spark):
+    folder = scale_dir("odd")
+    one, four = scratch(), scratch()
+    sequential = rows_of(load_erp_tables(spark, folder, one, concurrent_tables=1))
+    concurrent = rows_of(load_erp_tables(spark, folder, four, concurrent_tables=4))
+    assert same_bag(sequential, concurrent)
+    for name in RAW_SCHEMAS:
+        a = spark.read.parquet(os.path.join(one, "tables", name))
+        b = spark.read.parquet(os.path.join(four, "tables", name))
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
+
+
 def test_load_counts_match_sql_and_rerun_replaces(spark):
     folder, out = scale_dir("odd"), scratch()
     first = rows_of(load_erp_tables(spark, folder, out))
