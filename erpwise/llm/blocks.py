@@ -61,6 +61,13 @@ class Sets:
         return shared
 
 
+def smallest_ids(ids: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """For each id, the smallest one with the same label; labels count from 0 and stay under ``len(ids)``."""
+    smallest = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, label, ids)
+    return smallest[label]
+
+
 def spanning_links(sets: Sets, alike: Callable[[Sets, int], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect what ``alike`` connects: each id with the smallest one of its component.
 
@@ -69,22 +76,15 @@ def spanning_links(sets: Sets, alike: Callable[[Sets, int], np.ndarray]) -> tupl
     """
     n = len(sets.ids)
     label = np.arange(n)
-    two = sets.part[-1] > 0
-    for i in range(n):
+    across = int(np.searchsorted(sets.part, 1))
+    for i in range(across):
         open_ = label != label[i]
-        open_[: 0 if two else i] = False
-        if two:
-            if sets.part[i]:
-                break
-            open_ &= sets.part > 0
+        open_[: i if across == n else across] = False
         if open_.any():
             found = np.unique(label[open_ & alike(sets, i)])
             if len(found):
                 label[np.isin(label, found)] = label[i]
-    order = np.argsort(sets.ids, kind="stable")
-    first = np.full(n, -1)
-    first[label[order[::-1]]] = order[::-1]
-    root = sets.ids[first[label]]
+    root = smallest_ids(sets.ids, label)
     other = root != sets.ids
     return sets.ids[other], root[other]
 
