@@ -34,7 +34,7 @@ LISTED, SKETCH = 64, 128
 #: Standard errors by which an estimate may fall short of the similarity.
 MARGIN = 4.3
 #: Documents in a block of a list, and shingles in a block of a cluster.
-LIST_BLOCK, CLUSTER_BLOCK = 256, 100_000
+LIST_BLOCK, CLUSTER_BLOCK = 1024, 100_000
 
 
 def shingle_table(documents: DataFrame, most: int | None) -> DataFrame:
