@@ -46,6 +46,25 @@ def sales_lines(t: Tables, *columns: str, keep_if: Callable[[DataFrame], DataFra
     return distinct_rows(t, "sales_order_detail", columns, keep_if)
 
 
+def order_lines(
+    t: Tables, *columns: str, keep_if: Callable[[DataFrame], DataFrame] | None = None, by_order: bool = False
+) -> DataFrame:
+    """Distinct sales order lines, partitioned by sales_order_id for reports that go on to group or join by order.
+
+    Copies of a line share its order, so one shuffle by order serves the removal of copies and
+    what follows.  ``by_order`` says that ``keep_if`` joins on sales_order_id, which
+    partitions the lines already.
+    """
+    df = t["sales_order_detail"].select("sales_order_id", "sales_order_detail_id", *columns)
+    if keep_if is not None:
+        df = keep_if(df)
+    if not t.has_copies("sales_order_detail"):
+        return df
+    if not by_order:
+        df = df.repartition("sales_order_id")
+    return df.dropDuplicates(["sales_order_id", "sales_order_detail_id"])
+
+
 def stock_movements(t: Tables, *columns: str) -> DataFrame:
     """Distinct stock transactions (one per transaction_id)."""
     return distinct_rows(t, "transaction_history", columns)

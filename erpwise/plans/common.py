@@ -40,8 +40,3 @@ def desc(name: str) -> Column:
 
 def asc(name: str) -> Column:
     return F.col(name).asc_nulls_first()
-
-
-def names(df: DataFrame, id_col: str, name_col: str = "name", alias: str = "name") -> DataFrame:
-    """The id and name columns of a dimension, renamed for joining."""
-    return df.select(F.col(id_col), F.col(name_col).alias(alias))

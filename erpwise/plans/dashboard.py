@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erpwise.functions.measures import int_mean, ratio2
-from erpwise.operators.dedup import sales_lines, stock_movements
+from erpwise.operators.dedup import order_lines, sales_lines, stock_movements
 from erpwise.plans.common import shape
 from erpwise.plans.promotions import offers
 from erpwise.plans.shared_sql import SALES_LINES_CTE, STOCK_MOVEMENTS_CTE
@@ -153,7 +153,7 @@ def production_performance(source: Source, data_dir: str | None = None) -> DataF
 def customer_category_sales(source: Source, data_dir: str | None = None) -> DataFrame:
     """Sales per customer and product category: distinct products, units and revenue."""
     t = as_tables(source, data_dir)
-    lines = sales_lines(t, "sales_order_id", "product_id", "order_qty", "line_total")
+    lines = order_lines(t, "product_id", "order_qty", "line_total")
     per_order = lines.groupBy("sales_order_id", "product_id").agg(
         F.sum("order_qty").alias("sold"), F.sum("line_total").alias("revenue")
     )

@@ -184,7 +184,7 @@ def stock_turnover(source: Source, data_dir: str | None = None) -> DataFrame:
     )
     out = per_name.withColumn("turnover_pct", ratio2(F.col("sold") * 100, F.col("stock")))
     return shape(out, "product string, sold bigint, stock bigint, turnover_pct decimal(38,2)").orderBy(
-        asc("turnover_pct"), asc("product")
+        F.col("turnover_pct").asc_nulls_last(), asc("product")
     )
 
 

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erpwise.functions.measures import int_mean, ratio2
 from erpwise.operators.dedup import sales_lines
-from erpwise.operators.graph import PATH_QTY, current_edges, edges_valid_on, explode_edges
+from erpwise.operators.graph import WHOLE, current_edges, decimals, edges_valid_on, explode_edges, explode_exactly, or_fail
 from erpwise.operators.nested import list_sum
 from erpwise.plans.common import asc, desc, shape
 from erpwise.plans.shared_sql import SALES_LINES_CTE
@@ -195,19 +195,18 @@ def production_unit_cost(source: Source, data_dir: str | None = None) -> DataFra
 
 
 def _complexity(t: Tables, per_product: DataFrame, measure: str, repeat_per_bom_row: bool) -> DataFrame:
-    """Join per-product output to BOM rows per assembly, then total by assembly name."""
-    bom = _bom(t)
-    rows = bom.groupBy(F.col("assembly_id").alias("product_id")).agg(F.count(F.lit(1)).alias("bom_rows"))
-    both = per_product.join(rows, "product_id").join(_names(t, "product_id", "product"), "product_id")
-    weight = F.col("bom_rows") if repeat_per_bom_row else F.lit(1)
-    totals = both.groupBy("product").agg(F.sum(F.col(measure) * weight).alias(measure))
-    components = (
-        bom.select(F.col("assembly_id").alias("product_id"), "component_id")
-        .join(both.select("product_id", "product"), "product_id")
-        .groupBy("product")
-        .agg(F.count_distinct("component_id").alias("components"))
-    )
-    return totals.join(components, "product")
+    """Output per assembly name beside its distinct components.
+
+    The output of a product goes to its components, once per BOM row or to the
+    first component only, so one join and one pass over the output give both figures.
+    """
+    pairs = _bom(t).groupBy(F.col("assembly_id").alias("product_id"), "component_id").agg(F.count(F.lit(1)).alias("times"))
+    if not repeat_per_bom_row:
+        place = F.row_number().over(Window.partitionBy("product_id").orderBy("component_id"))
+        pairs = pairs.withColumn("times", (place == 1).cast("int"))
+    joined = per_product.join(pairs, "product_id").join(_names(t, "product_id", "product"), "product_id")
+    per_component = joined.groupBy("product", "component_id").agg(F.sum(F.col(measure) * F.col("times")).alias(measure))
+    return per_component.groupBy("product").agg(F.sum(measure).alias(measure), F.count("component_id").alias("components"))
 
 
 def _produced(t: Tables) -> DataFrame:
@@ -279,18 +278,19 @@ def bom_rollup_cost(source: Source, data_dir: str | None = None) -> DataFrame:
     without a product row or cost add 0 and are counted in leaves_missing_cost.
     """
     t = as_tables(source, data_dir)
-    edges = current_edges(t["bill_of_materials"])
-    reach = explode_edges(edges)
-    assemblies = edges.select(F.col("assembly_id").alias("component_id"))
+    reach, levels = explode_exactly(current_edges(t["bill_of_materials"]))
+    assemblies = reach.select(F.col("assembly_id").alias("component_id"))
     leaves = reach.join(assemblies, "component_id", "left_anti")
     costs = t["product"].select(F.col("product_id").alias("component_id"), "standard_cost")
     costed = leaves.join(costs, "component_id", "left")
-    value = F.col("total_qty").cast("decimal(22,12)") * F.col("standard_cost").cast("decimal(16,4)")
+    # Costs have four places: whole numbers of 1/10000 keep the products exact.
+    cost = (F.coalesce("standard_cost", F.lit(0)) * 10000).cast("decimal(23,0)")
     out = costed.groupBy(F.col("assembly_id").alias("product_id")).agg(
         F.count(F.lit(1)).alias("leaves"),
         F.count_if(F.col("standard_cost").isNull()).alias("leaves_missing_cost"),
-        F.coalesce(F.sum(value), F.lit(0)).alias("rolled_cost"),
+        or_fail(F.sum(or_fail((F.col("total") * cost).cast(WHOLE))).cast(WHOLE)).alias("cost"),
     )
+    out = out.withColumn("rolled_cost", decimals(F.col("cost"), 2 * levels + 4))
     return shape(out, "product_id bigint, leaves bigint, leaves_missing_cost bigint, rolled_cost decimal(38,6)")
 
 

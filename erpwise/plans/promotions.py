@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpwise.functions.measures import full_name, round_half_up
-from erpwise.operators.dedup import sales_lines
+from erpwise.operators.dedup import order_lines, sales_lines
 from erpwise.operators.nested import offer_assignments
 from erpwise.plans.common import asc, desc, shape
 from erpwise.plans.procurement import named_product
@@ -104,8 +104,8 @@ def customer_offer_usage(source: Source, data_dir: str | None = None, baseline:
     """
     t = as_tables(source, data_dir)
     promoted = offers(t).filter(F.col("offer") != baseline)
-    lines = sales_lines(
-        t, "sales_order_id", "special_offer_id", keep_if=lambda df: df.join(promoted, "special_offer_id", "left_semi")
+    lines = order_lines(
+        t, "special_offer_id", keep_if=lambda df: df.join(promoted, "special_offer_id", "left_semi")
     )
     per_order = lines.groupBy("sales_order_id", "special_offer_id").agg(F.count(F.lit(1)).alias("lines"))
     orders = t["sales_order_header"].select("sales_order_id", "customer_id")

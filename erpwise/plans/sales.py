@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpwise.functions.measures import full_name
-from erpwise.operators.dedup import sales_lines
+from erpwise.operators.dedup import order_lines, sales_lines
 from erpwise.plans.common import asc, desc, shape
 from erpwise.plans.shared_sql import SALES_LINES_CTE
 from erpwise.sources.tables import Tables, as_tables
@@ -85,7 +85,7 @@ def monthly_revenue(source: Source, data_dir: str | None = None) -> DataFrame:
 def customer_order_contents(source: Source, data_dir: str | None = None) -> DataFrame:
     """Units per customer name, order and product over all customers with a person."""
     t = as_tables(source, data_dir)
-    per_line = sales_lines(t, "sales_order_id", "product_id", "order_qty").groupBy("sales_order_id", "product_id").agg(
+    per_line = order_lines(t, "product_id", "order_qty").groupBy("sales_order_id", "product_id").agg(
         F.sum("order_qty").alias("quantity")
     )
     orders = t["sales_order_header"].select("sales_order_id", "customer_id")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpwise.functions.measures import round_half_up, truncated_mean
-from erpwise.operators.dedup import sales_lines
+from erpwise.operators.dedup import order_lines
 from erpwise.plans.common import asc, desc, shape
 from erpwise.plans.shared_sql import SALES_LINES_CTE
 from erpwise.sources.tables import Tables, as_tables
@@ -97,12 +97,11 @@ def store_product_history(
     stores = named_store(t, store, store_id).select(F.col("business_entity_id").alias("store_id"), F.col("name").alias("store"))
     accounts = t["sales_customer"].select("customer_id", "store_id").join(stores, "store_id")
     orders = t["sales_order_header"].select("sales_order_id", "customer_id").join(accounts, "customer_id")
-    order_ids = orders.select("sales_order_id")
-    lines = sales_lines(t, "sales_order_id", "product_id", "order_qty", keep_if=lambda df: df.join(order_ids, "sales_order_id", "left_semi"))
-    per_order = lines.groupBy("sales_order_id", "product_id").agg(F.sum("order_qty").alias("quantity"))
+    of_store = orders.select("sales_order_id", "store")
+    lines = order_lines(t, "product_id", "order_qty", keep_if=lambda df: df.join(of_store, "sales_order_id"), by_order=True)
+    per_id = lines.groupBy("store", "product_id").agg(F.sum("order_qty").alias("quantity"))
     products = t["product"].select("product_id", F.col("name").alias("product"))
-    joined = per_order.join(orders.select("sales_order_id", "store"), "sales_order_id").join(products, "product_id")
-    out = joined.groupBy("store", "product").agg(F.sum("quantity").alias("quantity"))
+    out = per_id.join(products, "product_id").groupBy("store", "product").agg(F.sum("quantity").alias("quantity"))
     return shape(out, "store string, product string, quantity bigint").orderBy(desc("quantity"), asc("product"))
 
 
@@ -115,7 +114,9 @@ def store_channel_products(source: Source, data_dir: str | None = None) -> DataF
     """Units sold through store accounts per product name, with no limit."""
     t = as_tables(source, data_dir)
     order_ids = _store_order_ids(t).select("sales_order_id")
-    lines = sales_lines(t, "sales_order_id", "product_id", "order_qty", keep_if=lambda df: df.join(order_ids, "sales_order_id", "left_semi"))
+    lines = order_lines(
+        t, "product_id", "order_qty", keep_if=lambda df: df.join(order_ids, "sales_order_id", "left_semi"), by_order=True
+    )
     per_id = lines.groupBy("product_id").agg(F.sum("order_qty").alias("sold"))
     products = t["product"].select("product_id", F.col("name").alias("product"))
     out = per_id.join(products, "product_id").groupBy("product").agg(F.sum("sold").alias("sold"))
@@ -137,7 +138,7 @@ def store_accounts_without_orders(source: Source, data_dir: str | None = None) -
 def store_units_bought(source: Source, data_dir: str | None = None) -> DataFrame:
     """Units bought per store name over all its accounts' orders, most first."""
     t = as_tables(source, data_dir)
-    per_order = sales_lines(t, "sales_order_id", "order_qty").groupBy("sales_order_id").agg(F.sum("order_qty").alias("units"))
+    per_order = order_lines(t, "order_qty").groupBy("sales_order_id").agg(F.sum("order_qty").alias("units"))
     orders = t["sales_order_header"].select("sales_order_id", "customer_id")
     per_customer = per_order.join(orders, "sales_order_id").groupBy("customer_id").agg(F.sum("units").alias("units"))
     out = _per_store_name(t, per_customer, ["units"])

@@ -59,13 +59,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise CheckpointDirUnset(
         "set spark.checkpoint.dir to a folder on shared storage; iterative and streaming jobs keep their state there"
     )
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` only where none is set."""
-    try:
-        return checkpoint_dir(spark)
-    except CheckpointDirUnset:
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        return spark.sparkContext.getCheckpointDir() or fallback

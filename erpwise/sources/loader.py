@@ -3,8 +3,9 @@
 ``load_erp_tables`` reads each of the twelve extracts with its declared schema
 (a missing column fails the job and names the column), sets aside rows whose
 identifying first column is null, drops resent copies of sales lines and stock
-movements, and writes one typed Parquet table per extract.  Rerunning replaces
-the previous output.  The result is a small count table per extract.
+movements, and writes one typed Parquet table per extract.  Every run writes to
+a folder of its own, so tables that an earlier run returned stay readable.  The
+result is a small count table per extract.
 
 Reports can then run on the loaded tables without de-duplicating again::
 
@@ -13,6 +14,7 @@ Reports can then run on the loaded tables without de-duplicating again::
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,37 +26,45 @@ from erpwise.sources.tables import Tables, as_tables, conform
 COPY_FREE = tuple(COPY_KEYS)
 
 
-def default_output_dir(spark: SparkSession, name: str) -> str:
-    """A folder for the job's tables under the session's warehouse directory."""
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
+#: Tables whose lines meet their orders in many reports; files keep the lines of an order together.
+CLUSTERED = {"sales_order_header": "sales_order_id", "sales_order_detail": "sales_order_id"}
+
+
+def new_output_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a job under the session's warehouse directory."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def _read_raw(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{raw_dir.rstrip('/')}/{table}.parquet")
 
 
-def _count(df: DataFrame, table: str, column: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(column)).select(F.lit(table).alias("table_name"), column)
+def _without_copies(df: DataFrame, column: str) -> DataFrame:
+    """One row per id in ``column``; rows without an id are no copies of each other and all stay."""
+    own = F.when(F.col(column).isNull(), F.monotonically_increasing_id())
+    return df.withColumn("_own", own).dropDuplicates([column, "_own"]).drop("_own")
 
 
-def _load_table(spark: SparkSession, raw_dir: str, out_dir: str, table: str) -> list[DataFrame]:
-    """Write one table's loaded and quarantined rows; return its three (lazy) counts."""
+def _load_table(spark: SparkSession, raw_dir: str, out_dir: str, table: str) -> tuple[str, int, int, int]:
+    """Write one table's loaded and quarantined rows and return its counts.
+
+    A count reads no column, only the row numbers in the Parquet footers.
+    """
     raw = _read_raw(spark, raw_dir, table)
     typed = conform(raw, table, keep_extra=False)
     key = F.col(key_column(table))
-    # Both halves read the same files; the IS NULL filter reaches the Parquet scan, so
-    # row groups without a null key are skipped by their statistics.
-    loaded, quarantined = typed.filter(key.isNotNull()), typed.filter(key.isNull())
+    good = typed.filter(key.isNotNull())
+    # The IS NULL filter reaches the Parquet scan, which skips row groups without a null key.
+    bad = typed.filter(key.isNull())
     if table in COPY_KEYS:
-        loaded = loaded.dropDuplicates([COPY_KEYS[table]])
-        quarantined = quarantined.dropDuplicates([COPY_KEYS[table]])
-    loaded.write.mode("overwrite").parquet(f"{out_dir}/tables/{table}")
-    quarantined.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{table}")
-    return [
-        _count(raw, table, "rows_read"),
-        _count(spark.read.parquet(f"{out_dir}/tables/{table}"), table, "rows_loaded"),
-        _count(spark.read.parquet(f"{out_dir}/quarantine/{table}"), table, "rows_quarantined"),
-    ]
+        good, bad = _without_copies(good, COPY_KEYS[table]), _without_copies(bad, COPY_KEYS[table])
+    if table in CLUSTERED:
+        good = good.repartition(CLUSTERED[table]).sortWithinPartitions(CLUSTERED[table])
+    counts = [raw.count()]
+    for rows, folder in ((good, "tables"), (bad, "quarantine")):
+        rows.write.parquet(f"{out_dir}/{folder}/{table}")
+        counts.append(spark.read.schema(rows.schema).parquet(f"{out_dir}/{folder}/{table}").count())
+    return table, *counts
 
 
 def load_erp_tables(
@@ -62,25 +72,20 @@ def load_erp_tables(
 ) -> DataFrame:
     """Load the twelve raw extracts into typed tables; report rows read, loaded and quarantined.
 
-    Writes ``{out_dir}/tables/{name}`` and ``{out_dir}/quarantine/{name}``.  A row
-    with a null first column is quarantined; a row repeating the id of an earlier
-    sales line or stock movement is a copy and is neither loaded nor quarantined.
-    Every other row is loaded unchanged, orphans and null measures included.
+    Writes ``{out_dir}/tables/{name}`` and ``{out_dir}/quarantine/{name}``; the
+    folder must be new, and by default is.  A row with a null first column is
+    quarantined; a row repeating the id of an earlier sales line or stock
+    movement is a copy and is neither loaded nor quarantined.  Every other row
+    is loaded unchanged, orphans and null measures included.
 
     The tables are independent, so up to ``concurrent_tables`` of them are
     written at once (separate Spark jobs submitted from driver threads); small
     tables then share the executors instead of each leaving most of them idle.
     """
-    out_dir = (out_dir or default_output_dir(spark, "erpwise_load")).rstrip("/")
+    out_dir = (out_dir or new_output_dir(spark, "erpwise_load")).rstrip("/")
     with ThreadPoolExecutor(max_workers=max(1, concurrent_tables)) as pool:
-        per_table = list(pool.map(lambda table: _load_table(spark, raw_dir, out_dir, table), TABLE_NAMES))
-    counts = [part for parts in per_table for part in parts]
-    columns = ["rows_read", "rows_loaded", "rows_quarantined"]
-    stacked = None
-    for part in counts:
-        filled = part.select("table_name", *[F.col(c) if c in part.columns else F.lit(0).cast("bigint").alias(c) for c in columns])
-        stacked = filled if stacked is None else stacked.unionByName(filled)
-    return stacked.groupBy("table_name").agg(*[F.sum(c).cast("bigint").alias(c) for c in columns])
+        counts = list(pool.map(lambda table: _load_table(spark, raw_dir, out_dir, table), TABLE_NAMES))
+    return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint")
 
 
 def loaded_tables(spark: SparkSession, out_dir: str) -> Tables:
@@ -94,15 +99,15 @@ def sales_line_dedup(
     """Write sales_order_detail as a clean table with one row per sales line; return it.
 
     Copies that were sent again share the line id and are identical, so any one
-    is kept.  Orphan lines, null offers and null prices stay as they are.  The
-    output is overwritten on every run, and running the job on its own output
-    returns the same rows.
+    is kept.  Lines without an id, orphan lines, null offers and null prices stay
+    as they are.  The output folder must be new, and by default is.  Running the
+    job on its own output returns the same rows.
     """
     t = as_tables(source, data_dir)
     spark = t.spark
-    target = (out_dir or default_output_dir(spark, "erpwise_clean")).rstrip("/") + "/sales_order_detail"
+    target = (out_dir or new_output_dir(spark, "erpwise_clean")).rstrip("/") + "/sales_order_detail"
     lines = conform(t["sales_order_detail"], "sales_order_detail", keep_extra=False)
-    lines.dropDuplicates(["sales_order_detail_id"]).write.mode("overwrite").parquet(target)
+    _without_copies(lines, "sales_order_detail_id").write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -111,7 +116,8 @@ def _load_counts_sql(table: str) -> str:
     if table in COPY_KEYS:
         copy = COPY_KEYS[table]
         loaded = f"count(DISTINCT {copy}) FILTER (WHERE {key} IS NOT NULL)"
-        quarantined = f"count(DISTINCT {copy}) FILTER (WHERE {key} IS NULL)"
+        loaded += f" + count(*) FILTER (WHERE {key} IS NOT NULL AND {copy} IS NULL)"
+        quarantined = f"count(DISTINCT {copy}) FILTER (WHERE {key} IS NULL) + count(*) FILTER (WHERE {key} IS NULL AND {copy} IS NULL)"
     else:
         loaded = f"count(*) FILTER (WHERE {key} IS NOT NULL)"
         quarantined = f"count(*) FILTER (WHERE {key} IS NULL)"

@@ -7,13 +7,17 @@ and the running totals per product and movement type.  Nothing is dropped for
 lateness, so no watermark bounds the state; on a cluster, run it with the
 RocksDB state store (see ``erpwise.session.RECOMMENDED_CONF``).
 
-Each micro-batch rewrites the totals table with the complete current result,
-so a batch replayed after a failure rewrites the same rows: restarts neither
-lose nor double-count movements.
+Each micro-batch writes the complete current result to a new folder of the
+totals table, and readers take the newest complete one.  They never see a table
+half written, and a batch replayed after a failure only writes the same rows
+again: restarts neither lose nor double-count movements.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -66,7 +70,7 @@ def start_stock_movement_stream(
     totals = movement_totals(reader.parquet(source_path))
 
     def write_totals(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        batch.write.parquet(f"{output_path}/epoch={epoch_id}/attempt={time.time_ns()}")
 
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path).foreachBatch(
         write_totals
@@ -96,8 +100,23 @@ def run_stock_movement_stream(
 
 
 def read_totals(spark: SparkSession, output_path: str) -> DataFrame:
-    """The totals table written by the stream, in its declared column types."""
-    return shape(spark.read.parquet(output_path), TOTALS_SPEC)
+    """The newest totals written by the stream, in their declared column types."""
+    written = spark.read.parquet(output_path)
+    newest = written.agg(F.max(F.struct("epoch", "attempt")).alias("newest")).first()["newest"]
+    if newest is not None:
+        written = written.filter((F.col("epoch") == newest["epoch"]) & (F.col("attempt") == newest["attempt"]))
+    return shape(written, TOTALS_SPEC)
+
+
+def stock_movement_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals of the whole transaction history in ``folder``, read in place as a stream.
+
+    State and totals go to a new folder under the session's checkpoint directory.
+    """
+    own = f"{checkpoint_dir(spark).rstrip('/')}/stock_movements-{uuid.uuid4().hex}"
+    # A pattern lets the stream read a table that is a single file as well as a folder of files.
+    source = f"{folder.rstrip('/')}/transaction_history.parque[t]"
+    return run_stock_movement_stream(spark, source, f"{own}/totals", f"{own}/state")
 
 
 STOCK_MOVEMENT_TOTALS_SQL = """

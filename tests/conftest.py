@@ -8,8 +8,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from erpwise.session import ensure_checkpoint_dir
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -29,8 +27,8 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
+        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(session, os.path.join(scratch, "checkpoints"))
     yield session

@@ -302,6 +302,63 @@ def test_bom_explosion_sums_paths(spark):
     assert cost == [(1, 1, 0, Decimal("11.250000")), (2, 1, 0, Decimal("4.500000"))]
 
 
+def test_deep_bom_quantities_are_exact(spark):
+    def chain(*quantities):
+        return tables(
+            spark,
+            product=[product(len(quantities) + 1, "leaf", cost=1)],
+            bill_of_materials=[
+                {"bill_of_materials_id": i, "product_assembly_id": i, "component_id": i + 1, "per_assembly_qty": d(q)}
+                for i, q in enumerate(quantities, 1)
+            ],
+        )
+
+    small = {r[:2]: r[3] for r in rows(manufacturing.bom_explosion(chain(*["0.05"] * 7, *[100] * 5)))}
+    assert small[1, 13] == Decimal("7.812500")
+    large = {r[0]: r[3] for r in rows(manufacturing.bom_rollup_cost(chain(*[100] * 6)))}
+    assert large[1] == Decimal(10) ** 12
+
+
+def test_complexity_with_namesakes_and_repeated_rows(spark):
+    def part(i, a, c):
+        return {"bill_of_materials_id": i, "product_assembly_id": a, "component_id": c, "per_assembly_qty": d(1)}
+
+    t = tables(
+        spark,
+        product=[product(1, "asm"), product(2, "asm"), product(3, "a"), product(4, "b")],
+        bill_of_materials=[part(1, 1, 3), part(2, 1, 3), part(3, 1, 4), part(4, 2, 3)],
+        sales_order_detail=[
+            {"sales_order_id": 1, "sales_order_detail_id": i, "product_id": p, "order_qty": q} for i, p, q in [(1, 1, 5), (2, 2, 7), (2, 2, 7)]
+        ],
+    )
+    # Product 1 has three BOM rows and product 2 one: 5 * 3 + 7.
+    assert rows(manufacturing.sales_vs_complexity(t)) == [("asm", 22, 2)]
+    assert rows(manufacturing.sales_vs_complexity_once(t)) == [("asm", 12, 2)]
+
+
+def test_orders_of_customers_and_stores(spark):
+    line = {"sales_order_id": 1, "sales_order_detail_id": 1, "product_id": 1, "order_qty": 2, "line_total": d(3)}
+    t = tables(
+        spark,
+        product=[product(1, "p", product_subcategory_id=1, category_name="c"), product(2, "q", product_subcategory_id=2, category_name="c")],
+        store=[{"business_entity_id": 9, "name": "S"}],
+        sales_customer=[{"customer_id": 5, "person_business_entity_id": 1, "first_name": "A", "last_name": "B", "store_id": 9}],
+        sales_order_header=[{"sales_order_id": o, "customer_id": 5, "total_due": d(1), "order_date": T0} for o in (1, 2)],
+        sales_order_detail=[
+            line,
+            dict(line),  # sent again
+            line | {"sales_order_detail_id": 2},
+            line | {"sales_order_id": 2, "sales_order_detail_id": 3, "product_id": 2},
+            line | {"sales_order_id": 3, "sales_order_detail_id": 4},  # no such order
+        ],
+    )
+    assert rows(sales.customer_order_contents(t)) == [("A B", "p", 4, 1), ("A B", "q", 2, 2)]
+    assert rows(dashboard.customer_category_sales(t)) == [(5, "c", 2, 6, Decimal("9.000000"))]
+    assert rows(stores.store_product_history(t, store="S")) == [("S", "p", 4), ("S", "q", 2)]
+    assert rows(stores.store_channel_products(t)) == [("p", 4), ("q", 2)]
+    assert rows(stores.store_units_bought(t)) == [("S", 6)]
+
+
 def test_bom_explosion_as_of_takes_rows_in_force(spark):
     def edge(i, a, c, q, start, end=None):
         return {

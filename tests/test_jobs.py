@@ -20,7 +20,7 @@ from erpwise.streaming.stock_movements import STOCK_MOVEMENT_TOTALS_SQL, movemen
 
 
 def scratch() -> str:
-    return tempfile.mkdtemp(prefix="run-erpwise-")
+    return os.path.join(tempfile.mkdtemp(prefix="run-erpwise-"), "new")
 
 
 def test_missing_column_is_named(spark):
@@ -52,12 +52,12 @@ def test_concurrent_load_matches_a_sequential_one(spark):
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
 
 
-def test_load_counts_match_sql_and_rerun_replaces(spark):
+def test_load_counts_match_sql_and_runs_keep_apart(spark):
     folder, out = scale_dir("odd"), scratch()
     first = rows_of(load_erp_tables(spark, folder, out))
     expected = [tuple(r) for r in duck(folder).execute(LOAD_ERP_TABLES_SQL).fetchall()]
     assert same_bag(first, expected)
-    again = rows_of(load_erp_tables(spark, folder, out))
+    again = rows_of(load_erp_tables(spark, folder))
     assert same_bag(again, first)
     for name, read, loaded, quarantined in first:
         assert loaded + quarantined <= read
@@ -79,6 +79,15 @@ def test_load_quarantines_null_keys_and_drops_copies(spark):
     assert counts["product"] == (0, 0, 0)
 
 
+def test_rows_without_an_id_are_no_copies(spark):
+    raw = scratch()
+    for name in RAW_SCHEMAS:
+        same = [{"quantity": 1}] * 3 if name == "transaction_history" else []
+        table(spark, name, same).write.parquet(f"{raw}/{name}.parquet")
+    counts = {r.table_name: (r.rows_read, r.rows_loaded, r.rows_quarantined) for r in load_erp_tables(spark, raw).collect()}
+    assert counts["transaction_history"] == (3, 0, 3)
+
+
 def test_sales_line_dedup_is_idempotent(spark):
     folder = scale_dir("odd")
     clean = sales_line_dedup(spark, folder, scratch())
