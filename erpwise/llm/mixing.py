@@ -163,7 +163,8 @@ def mix_documents(documents: DataFrame, **options: object) -> DataFrame:
     rows = documents.select(F.struct("*").alias("row"), F.struct(*(_with_size(documents).columns[:2])).alias("key"))
     size = F.coalesce(F.regexp_count("row.text", F.lit(WORD)), F.lit(0))
     same = [F.col("key.doc_id").eqNullSafe(F.col("p.doc_id")), F.col("key.source").eqNullSafe(F.col("p.source")), size == F.col("p.size")]
-    return rows.join(plan, same).select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+    # The plan has a row for every document, so it is never broadcast.
+    return rows.join(plan.hint("merge"), same).select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
