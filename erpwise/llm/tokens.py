@@ -39,7 +39,7 @@ class CachedTokenizer:
     as without a cache.
     """
 
-    def __init__(self, ranks_file: str, most: int = 500_000) -> None:
+    def __init__(self, ranks_file: str, most: int = 250_000) -> None:
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
