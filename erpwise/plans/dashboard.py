@@ -8,11 +8,12 @@ global aggregate rather than by joining one-row frames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erpwise.functions.measures import int_mean, ratio2
 from erpwise.operators.dedup import order_lines, sales_lines, stock_movements
+from erpwise.operators.nested import unnest
 from erpwise.plans.common import shape
 from erpwise.plans.promotions import offers
 from erpwise.plans.shared_sql import SALES_LINES_CTE, STOCK_MOVEMENTS_CTE
@@ -77,22 +78,23 @@ def monthly_sales_and_production(source: Source, data_dir: str | None = None) ->
     return shape(out, "year int, month int, revenue decimal(29,4), produced bigint")
 
 
-def vendor_scorecard(source: Source, data_dir: str | None = None) -> DataFrame:
-    """Orders, spend and mean catalogue lead time for every vendor, with or without orders.
+def _catalogue_lead_time() -> Column:
+    """Mean lead time over a vendor row's catalogue list, truncated; the list needs no explode and no shuffle."""
+    lead = F.filter(F.col("products_average_lead_time"), lambda x: x.isNotNull())
+    lead_sum = F.aggregate(lead, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+    return int_mean(lead_sum, F.coalesce(F.size(lead), F.lit(0)))
 
-    The lead-time mean is taken inside each vendor row over its catalogue list,
-    so the catalogue needs no explode and no shuffle.
-    """
+
+def vendor_scorecard(source: Source, data_dir: str | None = None) -> DataFrame:
+    """Orders, spend and mean catalogue lead time for every vendor, with or without orders."""
     t = as_tables(source, data_dir)
     per_vendor = t["purchase_order"].groupBy(F.col("vendor_id").alias("business_entity_id")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_due").alias("spend")
     )
-    lead = F.filter(F.col("products_average_lead_time"), lambda x: x.isNotNull())
-    lead_sum = F.aggregate(lead, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
     vendors = t["vendor"].select(
         "business_entity_id",
         F.col("name").alias("vendor"),
-        int_mean(lead_sum, F.coalesce(F.size(lead), F.lit(0))).alias("avg_lead_time"),
+        _catalogue_lead_time().alias("avg_lead_time"),
     )
     out = vendors.join(per_vendor, "business_entity_id", "left").select(
         F.col("business_entity_id").alias("vendor_id"),
@@ -222,6 +224,66 @@ def inventory_movements(source: Source, data_dir: str | None = None) -> DataFram
     )
 
 
+def monthly_purchase_spend(source: Source, data_dir: str | None = None) -> DataFrame:
+    """Purchase orders and spend per calendar month of the order date; months without orders are absent."""
+    t = as_tables(source, data_dir)
+    date = F.col("order_date")
+    out = t["purchase_order"].groupBy(F.year(date).alias("year"), F.month(date).alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_due").alias("spend")
+    )
+    return shape(out, "year int, month int, orders bigint, spend decimal(29,4)")
+
+
+def vendor_delivery_time(source: Source, data_dir: str | None = None) -> DataFrame:
+    """Days from order to shipment per vendor, beside the mean lead time that its catalogue states."""
+    t = as_tables(source, data_dir)
+    days = F.datediff(F.col("ship_date").cast("date"), F.col("order_date").cast("date"))
+    per_vendor = t["purchase_order"].filter("ship_date is not null").groupBy(F.col("vendor_id").alias("business_entity_id")).agg(
+        F.count(F.lit(1)).alias("shipped"), F.sum(days).alias("days"), F.count(days).alias("dated")
+    )
+    vendors = t["vendor"].select("business_entity_id", F.col("name").alias("vendor"), _catalogue_lead_time().alias("avg_lead_time"))
+    out = vendors.join(per_vendor, "business_entity_id", "left").select(
+        F.col("business_entity_id").alias("vendor_id"),
+        "vendor",
+        F.coalesce("shipped", F.lit(0)).alias("shipped_orders"),
+        ratio2(F.col("days"), F.col("dated")).alias("avg_days"),
+        "avg_lead_time",
+    )
+    return shape(out, "vendor_id bigint, vendor string, shipped_orders bigint, avg_days decimal(38,2), avg_lead_time bigint")
+
+
+def work_location_performance(source: Source, data_dir: str | None = None) -> DataFrame:
+    """Planned against actual cost and days of production operations per work location, and hours worked.
+
+    Costs and days count only operations that have both sides, so unfinished work distorts neither.
+    """
+    t = as_tables(source, data_dir)
+    dates = [f"{kind}_{end}_date" for kind in ("scheduled", "actual") for end in ("start", "end")]
+    fields = ["location_id", "actual_resource_hrs", "planned_cost", "actual_cost", *dates]
+    operations = unnest(t["work_order"], "routing_", fields, []).filter("location_id is not null")
+    costed = F.col("planned_cost").isNotNull() & F.col("actual_cost").isNotNull()
+    planned, actual = (F.datediff(F.col(end).cast("date"), F.col(start).cast("date")) for start, end in (dates[:2], dates[2:]))
+    done = planned.isNotNull() & actual.isNotNull()
+
+    def total(value: Column, counts: Column | None = None) -> Column:
+        return F.coalesce(F.sum(value if counts is None else F.when(counts, value)), F.lit(0))
+
+    per_location = operations.groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("operations"),
+        total(F.col("actual_resource_hrs")).alias("hours"),
+        total(F.col("planned_cost"), costed).alias("planned_cost"),
+        total(F.col("actual_cost"), costed).alias("actual_cost"),
+        total(planned, done).alias("planned_days"),
+        total(actual, done).alias("actual_days"),
+    )
+    names = t["product_inventory"].groupBy("location_id").agg(F.min("location_name").alias("location"))
+    return shape(
+        per_location.join(names, "location_id", "left"),
+        "location_id bigint, location string, operations bigint, hours decimal(38,4), planned_cost decimal(38,4), "
+        "actual_cost decimal(38,4), planned_days bigint, actual_days bigint",
+    )
+
+
 KPI_SUMMARY_SQL = """
 SELECT
   CAST(coalesce((SELECT sum(total_due) FROM sales_order_header), 0) AS DECIMAL(29,4)) AS revenue,
@@ -309,3 +371,33 @@ SELECT p.name AS product, CAST(year(m.transaction_date) AS INTEGER) AS year,
        count(DISTINCT m.transaction_id) AS transactions, CAST(sum(m.quantity) AS BIGINT) AS quantity
 FROM movements m JOIN product p ON m.product_id = p.product_id
 GROUP BY p.name, year(m.transaction_date), month(m.transaction_date), m.transaction_type"""
+
+MONTHLY_PURCHASE_SPEND_SQL = """
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       count(*) AS orders, CAST(sum(total_due) AS DECIMAL(29,4)) AS spend
+FROM purchase_order GROUP BY 1, 2"""
+
+VENDOR_DELIVERY_TIME_SQL = """
+WITH shipped AS (
+  SELECT vendor_id, count(*) AS n, avg(CAST(ship_date AS DATE) - CAST(order_date AS DATE)) AS days
+  FROM purchase_order WHERE ship_date IS NOT NULL GROUP BY vendor_id)
+SELECT v.business_entity_id AS vendor_id, v.name AS vendor, coalesce(s.n, 0) AS shipped_orders,
+       CAST(round(s.days, 2) AS DECIMAL(38,2)) AS avg_days,
+       CAST(trunc(list_avg(v.products_average_lead_time)) AS BIGINT) AS avg_lead_time
+FROM vendor v LEFT JOIN shipped s ON s.vendor_id = v.business_entity_id"""
+
+WORK_LOCATION_PERFORMANCE_SQL = """
+WITH operations AS (
+  SELECT unnest(routing_location_id) AS location_id, unnest(routing_actual_resource_hrs) AS hours,
+         unnest(routing_planned_cost) AS planned_cost, unnest(routing_actual_cost) AS actual_cost,
+         unnest(routing_scheduled_start_date) AS s0, unnest(routing_scheduled_end_date) AS s1,
+         unnest(routing_actual_start_date) AS a0, unnest(routing_actual_end_date) AS a1
+  FROM work_order)
+SELECT location_id, (SELECT min(location_name) FROM product_inventory i WHERE i.location_id = o.location_id) AS location,
+       count(*) AS operations, CAST(coalesce(sum(hours), 0) AS DECIMAL(38,4)) AS hours,
+       CAST(coalesce(sum(planned_cost) FILTER (WHERE actual_cost IS NOT NULL), 0) AS DECIMAL(38,4)) AS planned_cost,
+       CAST(coalesce(sum(actual_cost) FILTER (WHERE planned_cost IS NOT NULL), 0) AS DECIMAL(38,4)) AS actual_cost,
+       CAST(coalesce(sum(planned_days) FILTER (WHERE actual_days IS NOT NULL), 0) AS BIGINT) AS planned_days,
+       CAST(coalesce(sum(actual_days) FILTER (WHERE planned_days IS NOT NULL), 0) AS BIGINT) AS actual_days
+FROM (SELECT *, date_diff('day', s0, s1) AS planned_days, date_diff('day', a0, a1) AS actual_days FROM operations) o
+WHERE location_id IS NOT NULL GROUP BY location_id"""

@@ -20,6 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erpwise.operators.dedup import order_lines
 from erpwise.sources.schemas import COPY_KEYS, TABLE_NAMES, key_column
 from erpwise.sources.tables import Tables, as_tables, conform
 
@@ -111,6 +112,35 @@ def sales_line_dedup(
     return spark.read.parquet(target)
 
 
+def sales_mart(source: Tables | SparkSession, data_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write and return the sales table behind the dashboard: every sales line once, with its order and customer.
+
+    Adds the order's date, customer and territory, the customer's store, the product's category, and revenue, cost and
+    margin.  Absent customers and products leave nulls and remove no line.  Lines without an order go to a table of
+    their own, ``lines_without_order``, beside ``sales``.  The output folder must be new, and by default is.
+    """
+    t = as_tables(source, data_dir)
+    target = (out_dir or new_output_dir(t.spark, "erpwise_mart")).rstrip("/")
+    lines = order_lines(t, "product_id", "special_offer_id", "order_qty", "line_total")
+    orders = t["sales_order_header"].select("sales_order_id", "order_date", "customer_id", "territory_id")
+    lines.join(orders, "sales_order_id", "left_anti").write.parquet(f"{target}/lines_without_order")
+    stores = t["sales_customer"].select("customer_id", "store_id")
+    products = t["product"].select("product_id", F.col("category_name").alias("category"), "standard_cost")
+    cost = (F.col("order_qty") * F.col("standard_cost")).cast("decimal(38,4)")
+    sales = (
+        lines.join(orders, "sales_order_id")
+        .join(stores, "customer_id", "left")
+        .join(products, "product_id", "left")
+        .select(
+            "sales_order_detail_id", "sales_order_id", "order_date", "customer_id", "store_id", "territory_id", "product_id", "category",
+            "special_offer_id", "order_qty", F.col("line_total").alias("revenue"), cost.alias("cost"),
+            (F.col("line_total") - cost.cast("decimal(31,4)")).cast("decimal(38,6)").alias("margin"),
+        )
+    )
+    sales.write.parquet(f"{target}/sales")
+    return t.spark.read.schema(sales.schema).parquet(f"{target}/sales")
+
+
 def _load_counts_sql(table: str) -> str:
     key = key_column(table)
     if table in COPY_KEYS:
@@ -127,3 +157,13 @@ def _load_counts_sql(table: str) -> str:
 LOAD_ERP_TABLES_SQL = "\nUNION ALL\n".join(_load_counts_sql(table) for table in TABLE_NAMES)
 
 SALES_LINE_DEDUP_SQL = "SELECT DISTINCT ON (sales_order_detail_id) * FROM sales_order_detail"
+
+SALES_MART_SQL = """
+SELECT l.sales_order_detail_id, l.sales_order_id, h.order_date, h.customer_id, c.store_id, h.territory_id, l.product_id,
+       p.category_name AS category, l.special_offer_id, l.order_qty, l.line_total AS revenue,
+       CAST(l.order_qty * p.standard_cost AS DECIMAL(38,4)) AS cost,
+       CAST(l.line_total - l.order_qty * p.standard_cost AS DECIMAL(38,6)) AS margin
+FROM (SELECT DISTINCT ON (sales_order_detail_id) * FROM sales_order_detail) l
+JOIN sales_order_header h ON h.sales_order_id = l.sales_order_id
+LEFT JOIN sales_customer c ON c.customer_id = h.customer_id
+LEFT JOIN product p ON p.product_id = l.product_id"""

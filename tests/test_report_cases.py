@@ -5,12 +5,26 @@ Reports with a stated order are compared row by row in that order.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from builders import T0, d, product, tables
 
-from erpwise.plans import dashboard, inventory, manufacturing, procurement, promotions, sales, stores, vendors
+from erpwise.operators.graph import CycleError
+from erpwise.plans import (
+    customers,
+    dashboard,
+    inventory,
+    manufacturing,
+    planning,
+    procurement,
+    promotions,
+    sales,
+    stores,
+    vendors,
+)
+from erpwise.sources.audit import missing_reference_audit
+from erpwise.sources.loader import sales_mart
 
 
 def in_order(df):
@@ -208,3 +222,139 @@ def test_stock_movements_by_month_and_type(spark):
         transaction_history=[dict(zip(names, m, strict=True)) for m in moves],
     )
     assert rows(dashboard.inventory_movements(t)) == [("nut", 2022, 1, "P", 1, 2), ("nut", 2022, 1, "S", 2, 6), ("nut", 2022, 2, "S", 1, 3)]
+
+
+def _needs(spark, edges, demand, stock):
+    return tables(
+        spark,
+        product=[product(1, "A", make_flag=True)],
+        bill_of_materials=[
+            {"bill_of_materials_id": i, "product_assembly_id": a, "component_id": c, "per_assembly_qty": d(q)}
+            for i, (a, c, q) in enumerate(edges)
+        ],
+        product_inventory=[{"product_id": p, "location_id": 1, "quantity": q} for p, q in stock.items()],
+        sales_order_header=[{"sales_order_id": 1, "status": 1}, {"sales_order_id": 2, "status": 5}],
+        sales_order_detail=[
+            {"sales_order_id": o, "sales_order_detail_id": 10 * p + o, "product_id": p, "order_qty": q}
+            for p, q in demand.items() for o in (1, 2)
+        ],
+    )
+
+
+def test_stock_serves_the_whole_need_of_a_product_once(spark):
+    # 6 of A are missing.  B is needed by A, by orders and, two levels down, by C, so it waits for C.
+    t = _needs(spark, [(1, 2, 2), (1, 3, "0.5"), (3, 2, "0.25"), (2, 4, 1)], {1: 10, 2: 1}, {1: 4, 2: 5, 4: 100})
+    assert rows(planning.material_requirements_plan(t)) == [
+        (1, True, 10, d(10), 4, d(6)), (2, None, 1, d("13.75"), 5, d("8.75")), (3, None, 0, d(3), 0, d(3)), (4, None, 0, d("8.75"), 100, d(0)),
+    ]
+
+
+def test_requirements_fail_on_a_cycle_below_demand_only(spark):
+    cycle = [(2, 3, 1), (3, 2, 1), (1, 4, 1)]
+    assert len(rows(planning.material_requirements_plan(_needs(spark, cycle, {1: 1}, {})))) == 2
+    with pytest.raises(CycleError):
+        planning.material_requirements_plan(_needs(spark, cycle, {2: 1}, {}))
+
+
+def test_nothing_to_plan(spark):
+    t = tables(spark)
+    assert rows(planning.material_requirements_plan(t)) == rows(planning.product_demand_forecast(t)) == []
+    assert rows(planning.replenishment_proposal(t)) == rows(customers.customer_value_scores(t)) == []
+    assert [r[1:] for r in rows(missing_reference_audit(t))] == [(0, 0, 0)] * 14
+
+
+def test_replenishment_takes_the_cheapest_then_fastest_vendor(spark):
+    def short(i, reorder, **kw):
+        return product(i, "p", make_flag=False, reorder_point=reorder, safety_stock_level=8, **kw)
+
+    def vendor(i, active, least):
+        return {"business_entity_id": i, "active_flag": active, "products_product_id": [1], "products_standard_price": [d(2 if active else 1)],
+                "products_average_lead_time": [None if i == 10 else 5], "products_min_order_qty": [least]}
+
+    t = tables(
+        spark,
+        product=[short(1, 10), short(2, 3), short(3, 10, discontinued_date=T0), short(4, 0)],
+        product_inventory=[{"product_id": 1, "location_id": 1, "quantity": 2}],
+        vendor=[vendor(9, False, 1), vendor(10, True, 1), vendor(11, True, 20), vendor(12, True, 1)],
+        purchase_order=[
+            {"purchase_order_id": i, "status": s, "lines_product_id": [1, 1], "lines_order_qty": [5, 1], "lines_received_qty": [d("2.5"), d(3)]}
+            for i, s in [(1, 2), (2, 4)]
+        ],
+    )
+    assert rows(planning.replenishment_proposal(t)) == [(1, d("4.5"), 6, 11, d(2), 20), (2, d(0), 8, None, None, 8)]
+
+
+def test_forecast_of_known_months_does_not_see_them(spark):
+    def forecasts(recent):
+        months = [(1, datetime(2022, 1, 5), 24), (2, datetime(2022, 12, 5), recent), (3, datetime(2022, 11, 5), 0)]
+        t = tables(
+            spark,
+            sales_order_header=[{"sales_order_id": i, "order_date": at} for i, at, _ in months],
+            sales_order_detail=[{"sales_order_id": i, "sales_order_detail_id": i, "product_id": 1, "order_qty": q} for i, _, q in months],
+        )
+        return [r[1:] for r in rows_by_month(planning.product_demand_forecast(t))]
+
+    def rows_by_month(df):
+        return in_order(df.orderBy("month"))
+
+    assert forecasts(12) == [
+        (date(2022, 10, 1), 0, 2.0), (date(2022, 11, 1), 0, 2.0), (date(2022, 12, 1), 12, 2.0),
+        (date(2023, 1, 1), None, 3.0), (date(2023, 2, 1), None, 3.0), (date(2023, 3, 1), None, 3.0),
+    ]
+    assert [r[2] for r in forecasts(1200)[:3]] == [2.0] * 3
+
+
+def test_equal_customers_share_a_score(spark):
+    spends = [10, 20, 20, 40, 50]
+    t = tables(spark, sales_order_header=[{"sales_order_id": i, "customer_id": i, "total_due": d(x), "order_date": T0} for i, x in enumerate(spends)])
+    assert [r[4:] for r in rows(customers.customer_value_scores(t))] == [(1, 1, 1), (1, 1, 2), (1, 1, 2), (1, 1, 4), (1, 1, 5)]
+
+
+def test_products_bought_together(spark):
+    baskets = [(1, 1), (1, 2), (1, 2), (2, 1), (2, 2), (3, 1), (3, 3), (4, 3)]
+    t = tables(spark, sales_order_detail=[{"sales_order_id": o, "sales_order_detail_id": i, "product_id": p} for i, (o, p) in enumerate(baskets)])
+    assert rows(customers.products_bought_together(t)) == [(1, 2, 2, 3, 2, 4 / 3), (1, 3, 1, 3, 2, 2 / 3)]
+
+
+def test_missing_references(purchases):
+    found = {r[0]: r[1:] for r in rows(missing_reference_audit(purchases))}
+    assert found["purchase_order.lines_product_id"] == (7, 0, 1)
+    assert found["purchase_order.vendor_id"] == (5, 0, 1)
+    assert found["vendor.products_product_id"] == (4, 0, 1)
+    assert found["product.special_offer_ids"] == (0, 0, 0)
+
+
+def test_sales_mart_keeps_every_line_with_an_order(spark, shop, tmp_path):
+    mart = sales_mart(shop, out_dir=str(tmp_path / "mart"))
+    got = rows(mart.select("sales_order_detail_id", "customer_id", "store_id", "category", "revenue", "cost", "margin"))
+    assert got == [(1, 5, None, "c", d(3), d(4), d(-1)), (2, 6, 9, "c", d("0.005"), d("0.5"), d("-0.495")), (3, 7, 9, None, d(1), d(2), d(-1))]
+    assert spark.read.parquet(str(tmp_path / "mart" / "lines_without_order")).count() == 1
+
+
+def test_purchases_by_month_and_shipping_days(spark):
+    def order(i, vendor, ordered, shipped):
+        return {"purchase_order_id": i, "vendor_id": vendor, "order_date": ordered, "ship_date": shipped, "total_due": d(2)}
+
+    late, early = datetime(2022, 1, 31, 23), datetime(2022, 2, 1, 1)
+    t = tables(
+        spark,
+        vendor=[{"business_entity_id": 1, "name": "A"}, {"business_entity_id": 2, "name": "A", "products_average_lead_time": [3, None, 4]}],
+        purchase_order=[order(1, 1, late, early), order(2, 1, T0, datetime(2022, 1, 3)), order(3, 1, T0, None), order(4, 9, early, early)],
+    )
+    assert rows(dashboard.monthly_purchase_spend(t)) == [(2022, 1, 3, d(6)), (2022, 2, 1, d(2))]
+    assert rows(dashboard.vendor_delivery_time(t)) == [(1, "A", 2, d("1.5"), None), (2, "A", 0, None, 3)]
+
+
+def test_work_location_counts_finished_operations_only(spark):
+    day = [datetime(2022, 1, k, 12) for k in range(1, 8)]
+    t = tables(
+        spark,
+        product_inventory=[{"product_id": 1, "location_id": 1, "location_name": n} for n in ("paint", "Paint")],
+        work_order=[{
+            "work_order_id": 1, "routing_location_id": [1, 1, None], "routing_actual_resource_hrs": [d("1.5"), None, d(9)],
+            "routing_planned_cost": [d(10), d(20), d(30)], "routing_actual_cost": [d(11), None, d(30)],
+            "routing_scheduled_start_date": [day[0]] * 3, "routing_scheduled_end_date": [day[2]] * 3,
+            "routing_actual_start_date": [day[1]] * 3, "routing_actual_end_date": [day[6], None, day[6]],
+        }],
+    )
+    assert rows(dashboard.work_location_performance(t)) == [(1, "Paint", 2, d("1.5"), d(10), d(11), 2, 5)]
