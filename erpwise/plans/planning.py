@@ -18,7 +18,6 @@ Source = Tables | SparkSession
 IN_PROCESS = 1
 #: Purchase orders that are pending or approved, so their goods are still to come.
 EXPECTED = (1, 2)
-FORECAST_MONTHS = 12
 
 
 def _stock(t: Tables) -> DataFrame:
@@ -136,14 +135,16 @@ def replenishment_proposal(source: Source, data_dir: str | None = None) -> DataF
     )
 
 
-def product_demand_forecast(source: Source, data_dir: str | None = None, months: int = FORECAST_MONTHS) -> DataFrame:
+def product_demand_forecast(source: Source, data_dir: str | None = None) -> DataFrame:
     """Units sold per product and month: the last three known months and the next three, each with a forecast.
 
-    The forecast is the mean of the ``months`` months before it is made.  For the known months it is made
-    without them, so that it can be judged by what really sold.  Products first sold in those months are
-    left out.  One aggregation per product gives everything; a best seller is summed per order and map task first.
+    A product is expected to keep its share of the last twelve months' units, and all products together the
+    monthly level of the last three; the year steadies the share, and the quarter follows growth.  Known months
+    are forecast without them, so that the forecast can be judged by what really sold.  Products first sold
+    in those months are left out.  Sales lines are read once and summed per product.
     """
     t = as_tables(source, data_dir)
+    checkpoint_dir(t.spark)
 
     def number(date: str) -> Column:
         return F.year(date) * 12 + F.month(date) - 1
@@ -159,18 +160,25 @@ def product_demand_forecast(source: Source, data_dir: str | None = None, months:
 
     per_product = sold.groupBy("product_id").agg(
         F.max("ago").alias("first"),
-        units(months + 2, 3).alias("before"),
-        units(months - 1, 0).alias("recent"),
+        units(14, 3).alias("year_before"),
+        units(5, 3).alias("quarter_before"),
+        units(11, 0).alias("year_now"),
+        units(2, 0).alias("quarter_now"),
         *[units(k, k).alias(f"actual{k}") for k in (2, 1, 0)],
-    )
-    rows = [
-        F.struct(F.lit(-k).alias("ahead"), F.col(f"actual{k}").alias("actual"), F.col("before").alias("basis")) for k in (2, 1, 0)
-    ] + [F.struct(F.lit(k).alias("ahead"), F.lit(None).cast("bigint").alias("actual"), F.col("recent").alias("basis")) for k in (1, 2, 3)]
+    ).checkpoint()
+
+    def forecast(when: str) -> Column:
+        level = per_product.agg(F.try_divide(F.sum(f"quarter_{when}") / 3, F.sum(f"year_{when}"))).scalar()
+        return F.greatest(F.col(f"year_{when}") * F.coalesce(level, F.lit(0.0)), F.lit(0.0))
+
+    known = [F.struct(F.lit(-k).alias("ahead"), F.col(f"actual{k}").alias("actual"), F.col("before").alias("forecast")) for k in (2, 1, 0)]
+    unknown = F.lit(None).cast("bigint")
+    coming = [F.struct(F.lit(k).alias("ahead"), unknown.alias("actual"), F.col("now").alias("forecast")) for k in (1, 2, 3)]
     month = F.add_months(F.make_date(F.floor(last / 12).cast("int"), (last % 12 + 1).cast("int"), F.lit(1)), F.col("ahead"))
-    out = per_product.filter(F.col("first") >= 3).select("product_id", F.inline(F.array(*rows)))
-    forecast = F.greatest(F.col("basis"), F.lit(0)) / F.lit(float(months))
+    older = per_product.filter(F.col("first") >= 3).withColumns({"before": forecast("before"), "now": forecast("now")})
+    out = older.select("product_id", F.inline(F.array(*known, *coming)))
     return shape(
-        out.select("product_id", month.alias("month"), "actual", forecast.alias("forecast")),
+        out.select("product_id", month.alias("month"), "actual", "forecast"),
         "product_id bigint, month date, actual bigint, forecast double",
     )
 

@@ -286,22 +286,24 @@ def test_replenishment_takes_the_cheapest_then_fastest_vendor(spark):
 
 def test_forecast_of_known_months_does_not_see_them(spark):
     def forecasts(recent):
-        months = [(1, datetime(2022, 1, 5), 24), (2, datetime(2022, 12, 5), recent), (3, datetime(2022, 11, 5), 0)]
+        sold = [(1, datetime(2022, 9, 5), 24), (2, datetime(2022, 1, 5), 24), (1, datetime(2022, 12, 5), recent), (3, datetime(2022, 12, 5), 0)]
         t = tables(
             spark,
-            sales_order_header=[{"sales_order_id": i, "order_date": at} for i, at, _ in months],
-            sales_order_detail=[{"sales_order_id": i, "sales_order_detail_id": i, "product_id": 1, "order_qty": q} for i, _, q in months],
+            sales_order_header=[{"sales_order_id": i, "order_date": at} for i, (_, at, _) in enumerate(sold)],
+            sales_order_detail=[
+                {"sales_order_id": i, "sales_order_detail_id": i, "product_id": p, "order_qty": q} for i, (p, _, q) in enumerate(sold)
+            ],
         )
-        return [r[1:] for r in rows_by_month(planning.product_demand_forecast(t))]
-
-    def rows_by_month(df):
-        return in_order(df.orderBy("month"))
+        found = in_order(planning.product_demand_forecast(t).orderBy("product_id", "month"))
+        assert [r[0] for r in found] == [1] * 6 + [2] * 6
+        return [(r[1], r[2], pytest.approx(r[3])) for r in found[:6]]
 
+    # Half of the year's 48 units, at 8 units a month; then 36 of 60 units, at 4 a month.
     assert forecasts(12) == [
-        (date(2022, 10, 1), 0, 2.0), (date(2022, 11, 1), 0, 2.0), (date(2022, 12, 1), 12, 2.0),
-        (date(2023, 1, 1), None, 3.0), (date(2023, 2, 1), None, 3.0), (date(2023, 3, 1), None, 3.0),
+        (date(2022, 10, 1), 0, 4.0), (date(2022, 11, 1), 0, 4.0), (date(2022, 12, 1), 12, 4.0),
+        (date(2023, 1, 1), None, 2.4), (date(2023, 2, 1), None, 2.4), (date(2023, 3, 1), None, 2.4),
     ]
-    assert [r[2] for r in forecasts(1200)[:3]] == [2.0] * 3
+    assert [r[2] for r in forecasts(1200)[:3]] == [4.0] * 3
 
 
 def test_equal_customers_share_a_score(spark):
