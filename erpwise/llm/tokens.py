@@ -9,6 +9,8 @@ import tiktoken
 
 #: How the vocabulary's authors split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Stands for one id of its own wherever it occurs, the one after the last rank.
+END_OF_TEXT = "<|endoftext|>"
 #: White space that the split pattern may join to its neighbours: runs, and all but blank and line end.
 _RUNS = ("  ", " \n", "\n ", "\n\n\n")
 _OTHER_SPACE = [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"]
@@ -31,7 +33,7 @@ class _Ids(dict):
 
 
 class CachedTokenizer:
-    """Ids of a byte-level BPE given as a file of ranks, without special tokens.
+    """Ids of a byte-level BPE given as a file of ranks; none are added at the start or end of a text.
 
     The split pattern never joins text across a single blank or line end: the blank starts the next
     token, the line end is a token of its own.  Words between them are looked up in a cache of at most
@@ -44,10 +46,13 @@ class CachedTokenizer:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.first, self.inner = _Ids(self.encoding, "", most // 4), _Ids(self.encoding, " ", most)
+        self.end_of_text = array("I", [len(ranks)]).tobytes()
         self.line_end = array("I", self.encoding.encode_ordinary("\n")).tobytes()
 
     def ids(self, text: str) -> bytes:
         """The ids as unsigned 32-bit integers in the machine's (little-endian) order."""
+        if END_OF_TEXT in text:
+            return self.end_of_text.join(map(self.ids, text.split(END_OF_TEXT)))
         if text.endswith("\n\n") or any(x in text for x in _RUNS) or any(x in text for x in _OTHER_SPACE):
             return array("I", self.encoding.encode_ordinary(text)).tobytes()
         parts = []
