@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import re
 from collections import deque
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +34,18 @@ CONTENT_ELEMENTS = {"article", "main"}
 #: Parts of class names and ids that say what an element is for.
 BOILERPLATE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "reply", "respond", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story"}
+#: Those of them that are also common words of headings and topics.
+AMBIGUOUS_NAMES = {"banner", "comment", "menu", "modal", "navigation", "notice", "related", "reply", "share", "sharing", "social", "widget"}
+#: Parts that only say that an element is a box of some kind.
+BOX_NAMES = {"area", "bar", "block", "bottom", "box", "btn", "buttons", "container", "form", "inner", "item", "items", "left", "link", "links", "list", "outer", "right", "section", "slot", "top", "unit", "wrap", "wrapper"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Words that turn a name part into a remark on layout, as in "with-sidebar".
 LAYOUT_NAMES = {"with", "has", "no", "without"}
 
 #: Weights of the classifier: positive speaks for content.
 IN_BOILERPLATE, IN_CONTENT, IN_NAMED_CONTENT, HEADING = -9.0, 3.0, 1.5, 1.0
+#: Weight of a name that may as well be the topic of a part of the article; each unlinked word in the element takes PER_WORD off it.
+PERHAPS_BOILERPLATE = -6.0
 PER_WORD, MOST_WORDS, SENTENCE, LINKED, START = 0.06, 40, 0.6, -3.0, -0.9
 #: Weight of the edge between neighbours in one element; it falls with the steps to their common element.
 SMOOTH = 0.8
@@ -45,13 +54,29 @@ _PARTS = re.compile(r"[A-Za-z][a-z]*")
 _ENDS = (".", "!", "?", "…", "。", ":", '."', ".”")
 
 
+@dataclass
+class _Name:
+    """A class name or id that speaks for boilerplate, and the unlinked words in its element."""
+
+    certain: bool
+    topic: str | None  # the id's letters and digits, if it may come from a heading
+    words: int = 0
+
+    def weight(self) -> float:
+        return IN_BOILERPLATE if self.certain else min(0.0, PERHAPS_BOILERPLATE + PER_WORD * self.words)
+
+
+def _letters(text: str) -> str:
+    return "".join(filter(str.isalnum, text.lower()))
+
+
 class _Blocks(HTMLParser):
-    """Collects blocks as (text, words in links, score of the elements around, path of open elements)."""
+    """Collects blocks as (text, words in links, score of the elements around, path of open elements, names around)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, float, tuple[int, ...]]] = []
-        self.open: list[tuple[str, int, bool, float]] = []  # tag, number, boilerplate, content score
+        self.blocks: list[tuple[str, int, float, tuple[int, ...], list[_Name]]] = []
+        self.open: list[tuple[str, int, bool, float, list[_Name]]] = []  # tag, number, boilerplate, content score, names
         self.text: list[str] = []
         self.linked = self.count = self.silent = self.links = 0
 
@@ -59,27 +84,37 @@ class _Blocks(HTMLParser):
         words = "".join(self.text).split()
         if words:
             boilerplate, content = any(x[2] for x in self.open), max((x[3] for x in self.open), default=0.0)
-            self.blocks.append((" ".join(words), self.linked, IN_BOILERPLATE if boilerplate else content, tuple(x[1] for x in self.open if x[0] not in INLINE)))
+            if any(x[0] in HEADINGS for x in self.open):
+                heading = _letters("".join(words))
+                for x in self.open:  # an id made from the heading says nothing about the element
+                    x[4][:] = [name for name in x[4] if name.topic != heading]
+            names = [x[4] for x in self.open if x[4]]
+            for name in chain(*names):
+                name.words += len(words) - self.linked
+            self.blocks.append((" ".join(words), self.linked, IN_BOILERPLATE if boilerplate else content, tuple(x[1] for x in self.open if x[0] not in INLINE), names))
         self.text, self.linked = [], 0
 
-    def _purpose(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, float]:
-        given = {k: v or "" for k, v in attrs}
+    def _purpose(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, float, list[_Name]]:
+        given = {k: v or "" for k, v in attrs if k != "id" or tag not in HEADINGS}
         content = IN_CONTENT if tag in CONTENT_ELEMENTS or given.get("role") in ("main", "article") else 0.0
         if tag == "header":
-            return not any(x[3] for x in self.open), 0.0
+            return not any(x[3] for x in self.open), 0.0, []
         if tag in BOILERPLATE_ELEMENTS or given.get("role") in BOILERPLATE_ROLES or "hidden" in given or given.get("aria-hidden") == "true":
-            return True, content
+            return True, content, []
         if tag in ("html", "body") or not ("class" in given or "id" in given):
-            return False, content
+            return False, content, []
+        names, inside = [], content > 0 or any(x[3] for x in self.open)
         for name in f"{given.get('class', '')} {given.get('id', '')}".split():
             parts = {x.lower() for x in _PARTS.findall(name)}
             if parts & LAYOUT_NAMES:
                 continue
             if parts & BOILERPLATE_NAMES or parts & {"header", "masthead"} and not any(x[3] for x in self.open):
-                return True, content
-            if parts & CONTENT_NAMES:
+                others = parts - BOILERPLATE_NAMES - BOX_NAMES
+                topic = _letters(name) if others and name == given.get("id") else None
+                names.append(_Name(not inside or not others and not parts & AMBIGUOUS_NAMES, topic))
+            elif parts & CONTENT_NAMES:
                 content = max(content, IN_NAMED_CONTENT)
-        return False, content
+        return False, content, names
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -95,7 +130,7 @@ class _Blocks(HTMLParser):
         self.count += 1
         self.silent += tag in SILENT
         self.links += tag == "a"
-        self.open.append((tag, self.count, *(self._purpose(tag, attrs) if tag not in INLINE or attrs and tag != "a" else (False, 0.0))))
+        self.open.append((tag, self.count, *(self._purpose(tag, attrs) if tag not in INLINE or attrs and tag != "a" else (False, 0.0, []))))
         if tag == "body":  # ends a head that was left open
             self.silent = 0
 
@@ -182,7 +217,8 @@ def main_text(html: str) -> str:
     parser.close()
     blocks = parser.blocks
     scores, edges, last_in = [], [], {}
-    for k, (text, linked, around, path) in enumerate(blocks):
+    for k, (text, linked, around, path, names) in enumerate(blocks):
+        around += min((name.weight() for name in chain(*names)), default=0.0)
         words = text.count(" ") + 1
         score = START + around + PER_WORD * min(words, MOST_WORDS) + SENTENCE * text.endswith(_ENDS) + LINKED * min(linked / words, 1)
         scores.append(score)

@@ -39,6 +39,17 @@ def test_article_without_what_surrounds_it():
     assert main_text(page) == "The title\nFirst paragraph, with a line end & a reference.\nYes.\nIt is 3 < 4."
 
 
+def test_topics_in_names_do_not_hide_sections():
+    page = """<article><h1>Ants</h1><section id="related-work"><h2>Related work</h2><p>Few have asked.</p></section>
+    <h2 id="menu-options">Menu options</h2><p>Ants eat seeds.</p>
+    <section id="sec-social"><p>%s</p><p>So they share.</p></section>
+    <div class="related"><a href=/b>Bees and their queens</a></div><div class="social-share">Share this page</div>
+    <div class="comments-area"><p>%s</p></div></article>"""
+    long = "Every ant of a nest has a task that changes with its age and with the needs of the others. " * 6
+    kept = ["Ants", "Related work", "Few have asked.", "Menu options", "Ants eat seeds.", long.strip(), "So they share."]
+    assert main_text(page % (long, long)) == "\n".join(kept)
+
+
 def test_pages_without_hints_and_odd_pages(spark):
     long = "This is a page without any hints, but its sentences are long enough to tell what it is about."
     page = f"<div><a href=a>Home</a><a href=b>News</a></div><div><p>{long}</p><p>Short.</p><p>{long}</p></div><div><a href=c>Imprint</a></div>"
