@@ -10,7 +10,7 @@ for going against scores and for separating neighbours.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import chain
@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from erpwise.llm.storage import read_table
 
 #: Elements whose text is never shown as text.
-SILENT = {"script", "style", "noscript", "template", "head", "title", "svg", "math", "iframe", "object", "canvas", "audio", "video", "select", "textarea", "button", "datalist"}
+SILENT = {"script", "style", "noscript", "template", "head", "title", "svg", "annotation", "annotation-xml", "iframe", "object", "canvas", "audio", "video", "select", "textarea", "button", "datalist"}
 #: Elements that run on inside a block of text.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+#: Formulas run on inside a block too.
+INLINE |= {"math", "semantics", "annotation", "annotation-xml", "mi", "mn", "mo", "ms", "mtext", "mspace", "mrow", "mfrac", "msqrt", "mroot", "mstyle", "merror", "mpadded", "mphantom", "menclose", "msub", "msup", "msubsup", "munder", "mover", "munderover", "mmultiscripts", "mprescripts", "mtable", "mtr", "mtd"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that a new one of the same group ends, where the end tag was left out.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -39,6 +41,8 @@ AMBIGUOUS_NAMES = {"banner", "comment", "menu", "modal", "navigation", "notice",
 #: Parts that only say that an element is a box of some kind.
 BOX_NAMES = {"area", "bar", "block", "bottom", "box", "btn", "buttons", "container", "form", "inner", "item", "items", "left", "link", "links", "list", "outer", "right", "section", "slot", "top", "unit", "wrap", "wrapper"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements whose short items are judged together.
+LISTS = {"ul", "ol", "dl", "table"}
 #: Words that turn a name part into a remark on layout, as in "with-sidebar".
 LAYOUT_NAMES = {"with", "has", "no", "without"}
 
@@ -49,6 +53,9 @@ PERHAPS_BOILERPLATE = -6.0
 PER_WORD, MOST_WORDS, SENTENCE, LINKED, START = 0.06, 40, 0.6, -3.0, -0.9
 #: Weight of the edge between neighbours in one element; it falls with the steps to their common element.
 SMOOTH = 0.8
+#: Weight of the edges from a heading to the text that follows in the same element, from a list to the text
+#: on both sides of it, and between list items.
+TIED = 2.0
 
 _PARTS = re.compile(r"[A-Za-z][a-z]*")
 _ENDS = (".", "!", "?", "…", "。", ":", '."', ".”")
@@ -71,13 +78,18 @@ def _letters(text: str) -> str:
 
 
 class _Blocks(HTMLParser):
-    """Collects blocks as (text, words in links, score of the elements around, path of open elements, names around)."""
+    """Collects blocks as (text, words in links, score of the elements around, path of open elements, names around).
+
+    ``headings`` and ``lists`` have the numbers of the elements of these kinds.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, float, tuple[int, ...], list[_Name]]] = []
         self.open: list[tuple[str, int, bool, float, list[_Name]]] = []  # tag, number, boilerplate, content score, names
         self.text: list[str] = []
+        self.headings: set[int] = set()
+        self.lists: set[int] = set()
         self.linked = self.count = self.silent = self.links = 0
 
     def _end_block(self) -> None:
@@ -128,6 +140,10 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         self.count += 1
+        if tag in HEADINGS:
+            self.headings.add(self.count)
+        elif tag in LISTS:
+            self.lists.add(self.count)
         self.silent += tag in SILENT
         self.links += tag == "a"
         self.open.append((tag, self.count, *(self._purpose(tag, attrs) if tag not in INLINE or attrs and tag != "a" else (False, 0.0, []))))
@@ -217,16 +233,24 @@ def main_text(html: str) -> str:
     parser.close()
     blocks = parser.blocks
     scores, edges, last_in = [], [], {}
+    list_of = [next((i for i in reversed(b[3]) if i in parser.lists), None) for b in blocks]
+    items = Counter(list_of)
     for k, (text, linked, around, path, names) in enumerate(blocks):
         around += min((name.weight() for name in chain(*names)), default=0.0)
         words = text.count(" ") + 1
-        score = START + around + PER_WORD * min(words, MOST_WORDS) + SENTENCE * text.endswith(_ENDS) + LINKED * min(linked / words, 1)
+        heading = not parser.headings.isdisjoint(path)
+        start = START if list_of[k] is None else START / items[list_of[k]]
+        score = start + HEADING * heading + around + PER_WORD * min(words, MOST_WORDS) + SENTENCE * text.endswith(_ENDS) + LINKED * min(linked / words, 1)
         scores.append(score)
         parent = path[:-1]
         if k:
             other = blocks[k - 1][3]
             common = sum(1 for a, b in zip(path, other, strict=False) if a == b)
             edges.append((k - 1, k, SMOOTH / (1 + max(len(path), len(other)) - common)))
+            # What holds the heading or list before this block, if that was one.
+            outer = next((n for n, i in enumerate(other) if i in parser.headings or i == list_of[k - 1]), None)
+            if outer is not None and common >= outer or list_of[k] is not None and common >= path.index(list_of[k]):
+                edges.append((k - 1, k, TIED))
         if parent in last_in and last_in[parent] < k - 1:
             edges.append((last_in[parent], k, SMOOTH / 2))
         last_in[parent] = k

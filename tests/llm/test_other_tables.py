@@ -39,6 +39,17 @@ def test_article_without_what_surrounds_it():
     assert main_text(page) == "The title\nFirst paragraph, with a line end & a reference.\nYes.\nIt is 3 < 4."
 
 
+def test_headings_lists_and_formulas_on_plain_pages():
+    long = "Bread needs little more than time, and what it needs is found in every kitchen of the world."
+    page = f"""<div><a href=a>Home</a> <a href=b>News</a></div><div><h1>How to bake</h1><p>{long}</p><h2>Shopping</h2>
+    <ul><li>Flour<li>Dry yeast<li>Salt</ul><p>{long}</p><h2>Weight</h2><p>Take <math><mi>w</mi><mo>=</mo><mn>500</mn>
+    <annotation>w = 500</annotation></math> grams of flour, and more for the table on which it is formed.</p>
+    <ul><li>Mix<li>Bake</ul></div>
+    <div><h3>More</h3><ul><li><a href=c>Cakes</a><li><a href=d>Pies</a><li><a href=e>Rolls</a></ul></div>"""
+    kept = ["How to bake", long, "Shopping", "Flour", "Dry yeast", "Salt", long, "Weight"]
+    assert main_text(page).split("\n") == [*kept, "Take w=500 grams of flour, and more for the table on which it is formed.", "Mix", "Bake"]
+
+
 def test_topics_in_names_do_not_hide_sections():
     page = """<article><h1>Ants</h1><section id="related-work"><h2>Related work</h2><p>Few have asked.</p></section>
     <h2 id="menu-options">Menu options</h2><p>Ants eat seeds.</p>
