@@ -1,6 +1,6 @@
-"""Document fingerprints that tell which paragraphs differ between two versions.
+"""Document fingerprints that tell which passages differ between two versions.
 
-A fingerprint is an invertible Bloom lookup table: every paragraph's digest is added to three cells, and a
+A fingerprint is an invertible Bloom lookup table: every passage's digest is added to three cells, and a
 cell keeps how many digests it holds and their XOR.  The difference of two fingerprints cancels what
 the versions share.  A cell left with one digest gives it away; taking that digest out of its other
 cells frees more of them, until all differing digests are recovered.  If that gets stuck, the
@@ -24,6 +24,12 @@ _CELL = "struct<cell: int, count: int, digest: bigint>"
 _STATE = f"struct<cells: array<{_CELL}>, found: array<struct<digest: bigint, count: int>>>"
 _MOST_ROUNDS = 40
 _LOW = (1 << 48) - 1
+#: A passage ends with its sentence or line; a longer one at the first blank or comma after 120 characters, or after 240.
+_PASSAGE = (
+    r"[^\n]{1,120}?(?:[。！？]|[.!?…](?=\s)|(?=\n)|\z)"
+    r"|[^\n]{120,240}?(?=[\s,、])"
+    r"|[^\n]{1,240}"
+)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -36,10 +42,14 @@ def _signed(low: Column) -> Column:
     return low + F.shiftleft(F.xxhash64(low).bitwiseAND(F.lit(0x7FFF)), 48)
 
 
-def paragraph_digests(text: Column) -> Column:
-    """The distinct digests of the lines of ``text`` that are not blank."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.trim(x) != "")
-    return F.array_distinct(F.transform(lines, lambda x: _signed(F.xxhash64(x).bitwiseAND(F.lit(_LOW)))))
+def passage_digests(text: Column) -> Column:
+    """The distinct digests of the passages of ``text`` that are not blank.
+
+    Whole paragraphs would be too coarse: in a text of one or two, an edit leaves none as it was.
+    """
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PASSAGE), F.lit(0))
+    passages = F.filter(found, lambda x: F.trim(x) != "")
+    return F.array_distinct(F.transform(passages, lambda x: _signed(F.xxhash64(x).bitwiseAND(F.lit(_LOW)))))
 
 
 def _entries(digest: Column, count: Column, cells: Column) -> Column:
@@ -110,7 +120,7 @@ def differing_digests(a: Column, b: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Shared paragraphs by all paragraphs of two versions, from 0 to 1; two empty ones are alike."""
+    """Shared passages by all passages of two versions, from 0 to 1; two empty ones are alike."""
     differing, all_ = F.size(differing_digests(a, b)), F.size(a) + F.size(b)
     return _let(differing, lambda d: F.when(all_ == 0, F.lit(1.0)).otherwise((all_ - d) / (all_ + d)))
 
@@ -162,7 +172,7 @@ def fingerprint_versions(documents: DataFrame) -> DataFrame:
     same_next = F.col("doc_id").eqNullSafe(F.col("next.doc_id")) & (F.col("hash") == F.col("next.hash"))
     nexts = (
         texts.join(before.hint("merge"), same_next)
-        .select("of_id", "of_hash", "half", F.substring("text", F.lit(1), F.col("half")).alias("start"), paragraph_digests(F.col("text")).alias("next_digests"))
+        .select("of_id", "of_hash", "half", F.substring("text", F.lit(1), F.col("half")).alias("start"), passage_digests(F.col("text")).alias("next_digests"))
         .groupBy("of_id", "of_hash")  # one of each, if the next row is repeated
         .agg(*(F.any_value(c).alias(c) for c in ("half", "start", "next_digests")))
     )
@@ -173,8 +183,8 @@ def fingerprint_versions(documents: DataFrame) -> DataFrame:
         "doc_id",
         n.cast("long").alias("n_chars"),
         F.sha2(edited, 256).alias("edited_sha256"),
-        paragraph_digests(F.col("text")).alias("own"),
-        paragraph_digests(edited).alias("edited"),
+        passage_digests(F.col("text")).alias("own"),
+        passage_digests(edited).alias("edited"),
         "next_digests",
     )
     return versions.select(
