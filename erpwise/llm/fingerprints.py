@@ -1,13 +1,13 @@
 """Document fingerprints that tell which passages differ between two versions.
 
 A fingerprint is an invertible Bloom lookup table: every passage's digest is added to three cells, and a
-cell keeps how many digests it holds and their XOR.  The difference of two fingerprints cancels what
-the versions share.  A cell left with one digest gives it away; taking that digest out of its other
-cells frees more of them, until all differing digests are recovered.  If that gets stuck, the
-difference is too large for the table, and a table four times as large is tried.
+cell keeps the XOR of its digests.  The difference of two tables cancels what the versions share.  A
+cell left with one digest gives it away, as a digest carries check bits that the XOR of several doesn't fit; taking
+that digest out of its other cells frees more of them, until all differing digests are recovered.
 
-Cells are kept as a sorted array without empty ones, so a large table costs no more than its digests.
-Everything is built from DataFrame functions.
+To compare two versions of any length, their digests are dealt by a hash into many small tables of a fixed size, and each
+is peeled by itself.  Only a table that gets stuck is tried again with four times as many cells, so the cost grows in
+proportion to the text.  Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 
 from erpwise.llm.storage import read_table, stored
 
-CELLS = 48
-_CELL = "struct<cell: int, count: int, digest: bigint>"
-_STATE = f"struct<cells: array<{_CELL}>, found: array<struct<digest: bigint, count: int>>>"
+#: Cells in a third of a table, a power of two.
+THIRD = 8
+#: Digests of one version that share a small table, on average.
+SHARED_TABLE = 6
+_DIGESTS = "array<bigint>"
 _MOST_ROUNDS = 40
-_LOW = (1 << 48) - 1
+#: Bits of a digest that choose its cell in each third, and all bits that do.
+_PLACE_BITS, _LOW_BITS = 13, 40
 #: A passage ends with its sentence or line; a longer one at the first blank or comma after 120 characters, or after 240.
 _PASSAGE = (
     r"[^\n]{1,120}?(?:[。！？]|[.!?…](?=\s)|(?=\n)|\z)"
@@ -38,8 +41,8 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _signed(low: Column) -> Column:
-    """A 48-bit hash with 15 bits above it that tell it from the XOR of several."""
-    return low + F.shiftleft(F.xxhash64(low).bitwiseAND(F.lit(0x7FFF)), 48)
+    """A hash of 40 bits with 23 bits above it that tell it from the XOR of several."""
+    return low + F.shiftleft(F.xxhash64(low).bitwiseAND(F.lit((1 << 23) - 1)), _LOW_BITS)
 
 
 def passage_digests(text: Column) -> Column:
@@ -49,74 +52,83 @@ def passage_digests(text: Column) -> Column:
     """
     found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PASSAGE), F.lit(0))
     passages = F.filter(found, lambda x: F.trim(x) != "")
-    return F.array_distinct(F.transform(passages, lambda x: _signed(F.xxhash64(x).bitwiseAND(F.lit(_LOW)))))
+    return F.array_distinct(F.transform(passages, lambda x: _signed(F.xxhash64(x).bitwiseAND(F.lit((1 << _LOW_BITS) - 1)))))
 
 
-def _entries(digest: Column, count: Column, cells: Column) -> Column:
-    """The three cells that a digest is added to, one in each third of the table."""
-    third = (cells / 3).cast("int")
-    at = [F.pmod(F.xxhash64(digest, F.lit(p)), third).cast("int") + third * p for p in range(3)]
-    return F.array(*(F.struct(a, count, digest) for a in at)).cast(f"array<{_CELL}>")
+def _cell(digests: Column, start: Column, third: int, mask: Column, place: Column) -> Column:
+    """``start`` XOR those of ``digests`` that belong into a cell."""
 
+    def add(x: Column, d: Column) -> Column:
+        return F.when(F.shiftright(d, third * _PLACE_BITS).bitwiseAND(mask) == place, x.bitwiseXOR(d)).otherwise(x)
 
-def _sum_cells(entries: Column) -> Column:
-    """Add up entries of the same cell and leave out cells that come to nothing."""
-    none = F.lit(None).cast(_CELL)
-    start = F.struct(F.array().cast(f"array<{_CELL}>").alias("done"), none.alias("last"))
+    return F.aggregate(digests, start, add)
 
-    def add(state: Column, x: Column) -> Column:
-        last = state["last"]
-        both = F.struct(x["cell"], last["count"] + x["count"], last["digest"].bitwiseXOR(x["digest"])).cast(_CELL)
-        return (
-            F.when(last.isNull(), F.struct(state["done"].alias("done"), x.alias("last")))
-            .when(last["cell"] == x["cell"], F.struct(state["done"].alias("done"), both.alias("last")))
-            .otherwise(F.struct(F.array_append(state["done"], last).alias("done"), x.alias("last")))
-        )
 
-    def finish(state: Column) -> Column:
-        return F.filter(F.array_append(state["done"], state["last"]), lambda x: (x["count"] != 0) | (x["digest"] != 0))
+def sketch(digests: Column, mask: Column) -> Column:
+    """The table that holds ``digests``: three arrays of cells, ``mask`` + 1 each."""
+    places, empty = F.sequence(F.lit(0).cast("long"), mask), F.lit(0).cast("long")
+
+    def third(k: int) -> Column:
+        return F.transform(places, lambda place: _cell(digests, empty, k, mask, place))
 
-    return F.aggregate(F.array_sort(entries), start, add, finish)
+    return F.array(*map(third, range(3)))
 
 
-def sketch(digests: Column, cells: Column, count: int = 1) -> Column:
-    """The cells of a table that holds ``digests``, each ``count`` times."""
-    return _sum_cells(F.flatten(F.transform(digests, lambda d: _entries(d, F.lit(count), cells))))
+def _minus(a: Column, b: Column) -> Column:
+    """The difference of two tables."""
+    return F.zip_with(a, b, lambda x, y: F.zip_with(x, y, lambda c, d: c.bitwiseXOR(d)))
 
 
-def _peel(difference: Column, cells: Column) -> Column:
-    """The digests in the difference of two tables, with 1 or -1 for the side; null if it is too full."""
+def _peel(difference: Column, mask: Column) -> Column:
+    """The digests in the difference of two tables; null if it is too full."""
 
     def alone(x: Column) -> Column:
-        single = (F.abs(x["count"]) == 1) & (x["digest"] == _signed(x["digest"].bitwiseAND(F.lit(_LOW))))
-        return single & F.exists(_entries(x["digest"], x["count"], cells), lambda e: e["cell"] == x["cell"])
+        return (x != 0) & (x == _signed(x.bitwiseAND(F.lit((1 << _LOW_BITS) - 1))))
+
+    def take(state: Column, single: Column) -> Column:
+        return F.struct(
+            F.when(F.size(single) == 0, state["table"]).otherwise(_minus(state["table"], sketch(single, mask))).alias("table"),
+            F.concat(state["found"], single).alias("found"),
+            (F.size(single) == 0).alias("done"),
+        )
 
     def step(state: Column, _: Column) -> Column:
-        single = F.array_distinct(F.transform(F.filter(state["cells"], alone), lambda x: F.struct(x["digest"].alias("digest"), x["count"].alias("count"))))
+        single = F.array_distinct(F.filter(F.flatten(state["table"]), alone))
+        return F.when(state["done"], state).otherwise(_let(single, lambda found: take(state, found)))
 
-        def take(found: Column) -> Column:
-            out = F.flatten(F.transform(found, lambda x: _entries(x["digest"], -x["count"], cells)))
-            return F.struct(_sum_cells(F.concat(state["cells"], out)), F.concat(state["found"], found)).cast(_STATE)
+    start = F.struct(difference.alias("table"), F.array().cast(_DIGESTS).alias("found"), F.lit(False).alias("done"))
+    rounds = F.sequence(F.lit(1), F.lit(_MOST_ROUNDS))
+    return F.aggregate(rounds, start, step, lambda s: F.when(~F.exists(F.flatten(s["table"]), lambda x: x != 0), s["found"]))
 
-        return F.when(F.size(state["cells"]) == 0, state).otherwise(_let(single, lambda found: F.when(F.size(found) == 0, state).otherwise(take(found))))
 
-    start = F.struct(difference, F.array()).cast(_STATE)
-    rounds = F.sequence(F.lit(1), F.lit(_MOST_ROUNDS))
-    return F.aggregate(rounds, start, step, lambda s: F.when(F.size(s["cells"]) == 0, s["found"]))
+def _differing(a: Column, b: Column) -> Column:
+    """Digests in only one of two short arrays; a table that gets stuck is enlarged."""
+    masks = F.array(*(F.lit((THIRD << 2 * k) - 1).cast("long") for k in range(6)))
 
+    def attempt(found: Column, mask: Column) -> Column:
+        return F.when(found.isNotNull(), found).otherwise(_peel(_minus(sketch(a, mask), sketch(b, mask)), mask))
 
-def differing_digests(a: Column, b: Column) -> Column:
-    """Digests in only one of the arrays ``a`` and ``b``, with count 1 or -1, recovered from sketches.
+    # Two digests that share all cells of the largest table count as differing, like all others with them.
+    return F.coalesce(F.aggregate(masks, F.lit(None).cast(_DIGESTS), attempt), F.concat(a, b))
 
-    Starts with ``CELLS`` cells and takes four times as many after each failure.
-    """
-    sizes = F.transform(F.sequence(F.lit(0), F.lit(12)), lambda k: (F.lit(CELLS) * F.pow(F.lit(4), k)).cast("int"))
 
-    def attempt(found: Column, cells: Column) -> Column:
-        difference = _sum_cells(F.concat(sketch(a, cells), sketch(b, cells, -1)))
-        return F.when(found.isNotNull(), found).otherwise(_peel(difference, cells))
+def _dealt(versions: Column, parts: Column, bits: int) -> Column:
+    """Deal the digests of both versions into ``parts`` pairs of arrays by the bits from ``bits`` on, which small tables don't use."""
+
+    def part(k: Column) -> Column:
+        return F.transform(versions, lambda digests: F.filter(digests, lambda d: F.shiftright(d, bits) % parts == k))
+
+    return F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), part)
+
 
-    return F.aggregate(sizes, F.lit(None).cast("array<struct<digest: bigint, count: int>>"), attempt)
+def differing_digests(a: Column, b: Column) -> Column:
+    """Digests in only one of the arrays ``a`` and ``b``, recovered from tables.
+
+    Dealing in two steps keeps the work in proportion to the length, but for its square root.
+    """
+    parts = F.ceil(F.sqrt(F.greatest(F.size(a), F.size(b), F.lit(1)) / SHARED_TABLE)).cast("long")
+    tables = F.flatten(F.transform(_dealt(F.array(a, b), parts, _PLACE_BITS + 7), lambda versions: _dealt(versions, parts, 2 * _PLACE_BITS + 7)))
+    return F.flatten(F.transform(tables, lambda versions: _differing(versions[0], versions[1])))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -126,9 +138,9 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def fingerprint(digests: Column) -> Column:
-    """The sketch of ``CELLS`` cells as text: cell, count and XOR of each cell that is not empty."""
-    cells = sketch(digests, F.lit(CELLS))
-    return F.array_join(F.transform(cells, lambda x: F.concat_ws(":", x["cell"], x["count"], F.lower(F.hex(x["digest"])))), " ")
+    """One table of all digests as text, cell by cell."""
+    cells = F.flatten(sketch(digests, F.lit(THIRD - 1).cast("long")))
+    return F.array_join(F.transform(cells, lambda x: F.lower(F.hex(x))), " ")
 
 
 def following(rows: DataFrame, order: list[str]) -> DataFrame:
@@ -159,7 +171,8 @@ def fingerprint_versions(documents: DataFrame) -> DataFrame:
     ``documents`` has doc_id and text; more columns are ignored.  In the edited version, the last half of the code
     points (rounded down) is replaced by as many from the start of the next text in order of doc_id, or
     by all of it if it is shorter.  Returns doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited and near_next, the likeness to the edited and to the next text.
+    edited_fingerprint, near_edited and near_next, the likeness to the edited and to the next text.  A fingerprint
+    alone tells up to about 15 differing passages; the likeness comes from as many tables as the texts need.
     Null texts count as empty.  Rows with the same doc_id and text are followed by the next different one.
     An empty table gives no rows.
     """
