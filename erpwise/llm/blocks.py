@@ -10,31 +10,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def paired_blocks(members: DataFrame, key: str, by: str, most: int) -> DataFrame:
-    """Deal the rows of each ``key`` into blocks and bring every two blocks together.
-
-    ``members`` has ``key``, ``by`` (an id), ``weight`` and ``member`` (a struct that goes along).  A group
-    whose weights add up to more than ``most`` is dealt into several blocks by a hash of its ids.
-    Returns one row per two blocks of a group, a block also with itself: first (array of members) and
-    second, which is null for a block with itself.  Groups of one member are left out.
+def paired_blocks(members: DataFrame, values: DataFrame, key: str, by: str, most: int) -> DataFrame:
+    """Deal the members of each ``key`` into blocks and bring every two blocks together.
+
+    ``members`` has ``key``, ``by`` (an id) and ``weight``; ``values`` has ``by`` and ``member``, a struct that goes along.
+    A group whose weights add up to more than ``most`` is dealt into several blocks by a hash of its ids.  Returns the
+    members of every two blocks of a group, a block also with itself, as rows (block, side, key, member).  ``side`` is 0 in a
+    block with itself, else 1 or 2.  Rows of a block follow each other in one task, and the blocks of a group are spread
+    over all tasks.  Groups of one member are left out.  Only ids are dealt, and ``values`` join them afterwards.
     """
     groups = members.groupBy(key).agg(F.sum("weight").alias("_weight"), F.count(F.lit(1)).alias("_members"))
     blocks = F.ceil(F.col("_weight") / most).cast("int")
-    dealt = (
+    return (
         members.join(groups.filter("_members > 1").withColumn("_blocks", blocks), key)
         .withColumn("_own", F.pmod(F.xxhash64(by), F.col("_blocks")).cast("int"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+        .withColumn("block", F.xxhash64(key, F.least("_own", "_other"), F.greatest("_own", "_other")))
+        .withColumn("side", F.when(F.col("_own") == F.col("_other"), 0).when(F.col("_own") < F.col("_other"), 1).otherwise(2))
+        .select(by, "block", "side", F.col(key).alias("key"))
+        .join(values, by)
+        .select("block", "side", "key", "member")
+        .repartition("block")
+        .sortWithinPartitions("block", "side")
     )
-    side = F.col("_own") <= F.col("_other")
-    return (
-        dealt.groupBy(key, F.least("_own", "_other").alias("_a"), F.greatest("_own", "_other").alias("_b"))
-        .agg(
-            F.collect_list(F.when(side, F.col("member"))).alias("first"),
-            F.collect_list(F.when(~side, F.col("member"))).alias("second"),
-        )
-        .select("first", F.when(F.col("_a") != F.col("_b"), F.col("second")).alias("second"))
-        .filter("second is null and size(first) > 1 or size(first) > 0 and size(second) > 0")
-    )
+
+
+def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, list[pa.StructArray]]]:
+    """The key and the members of each of the ``paired_blocks`` that has pairs: one array, or one for each side.
+
+    Rows come in batches of any length, and only one block is put together at a time.
+    """
+
+    def whole(own: list[pa.RecordBatch]) -> Iterator[tuple[object, list[pa.StructArray]]]:
+        side = np.concatenate([b.column("side").to_numpy() for b in own])
+        members = pa.concat_arrays([b.column("member") for b in own])
+        first = int(np.searchsorted(side, 2))
+        if side[0] == 0 and len(side) > 1:
+            yield own[0].column("key")[0].as_py(), [members]
+        elif side[0] == 1 and first < len(side):
+            yield own[0].column("key")[0].as_py(), [members[:first], members[first:]]
+
+    own, last = [], None
+    for batch in batches:
+        block = batch.column("block").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)] if len(block) else []
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            if own and last != block[start]:
+                yield from whole(own)
+                own = []
+            own.append(batch.slice(start, end - start))
+            last = block[start]
+    if own:
+        yield from whole(own)
 
 
 class Sets:
@@ -93,14 +120,9 @@ def link_blocks(blocks: DataFrame, alike: Callable[[Sets, int], np.ndarray]) ->
     """Links (a, b) between the members (id, set) of ``paired_blocks`` that ``alike`` connects."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: list[tuple[np.ndarray, np.ndarray]] = []
-            first, second = batch.column("first"), batch.column("second")
-            for k in range(len(batch)):
-                parts = [first[k].values] + ([second[k].values] if second[k].is_valid else [])
-                found.append(spanning_links(Sets(*parts), alike))
-            if found:
-                a, b = (np.concatenate(x).astype(np.int64) for x in zip(*found, strict=True))
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+        for _, parts in each_block(batches):
+            a, b = spanning_links(Sets(*parts), alike)
+            if len(a):
+                yield pa.RecordBatch.from_arrays([pa.array(a.astype(np.int64)), pa.array(b.astype(np.int64))], names=["a", "b"])
 
     return blocks.mapInArrow(link, "a long, b long").distinct()

@@ -24,7 +24,7 @@ THIRD = 8
 #: Digests of one version that share a small table, on average.
 SHARED_TABLE = 6
 _DIGESTS = "array<bigint>"
-_MOST_ROUNDS = 40
+_MOST_ROUNDS = 16
 #: Bits of a digest that choose its cell in each third, and all bits that do.
 _PLACE_BITS, _LOW_BITS = 13, 40
 #: A passage ends with its sentence or line; a longer one at the first blank or comma after 120 characters, or after 240.

@@ -129,13 +129,13 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     candidates = stored(lists.select("doc_id").distinct())
     sets = stored(shingle_table(documents.select("doc_id", "text").join(candidates, "doc_id"), None).filter("n_shingles > 0"))
     sketch = F.struct(F.col("doc_id").cast("long").alias("id"), F.slice("set", 1, SKETCH).alias("set"))
-    listed = lists.join(sets.select("doc_id", sketch.alias("member")), "doc_id").withColumn("weight", F.lit(1))
-    seeming = link_blocks(paired_blocks(listed, "value", "doc_id", LIST_BLOCK), estimated_alike(similarity))
+    listed = lists.withColumn("weight", F.lit(1))
+    seeming = link_blocks(paired_blocks(listed, sets.select("doc_id", sketch.alias("member")), "value", "doc_id", LIST_BLOCK), estimated_alike(similarity))
     clusters = connected_components(seeming).withColumnRenamed("id", "doc_id")
 
     whole = F.struct(F.col("doc_id").cast("long").alias("id"), "set")
-    clustered = sets.join(clusters, "doc_id").select("component", "doc_id", F.col("n_shingles").alias("weight"), whole.alias("member"))
-    links = link_blocks(paired_blocks(clustered, "component", "doc_id", CLUSTER_BLOCK), exactly_alike(percent))
+    clustered = sets.join(clusters, "doc_id").select("component", "doc_id", F.col("n_shingles").alias("weight"))
+    links = link_blocks(paired_blocks(clustered, sets.select("doc_id", whole.alias("member")), "component", "doc_id", CLUSTER_BLOCK), exactly_alike(percent))
     groups = stored(connected_components(links))
 
     of_class = F.when(F.col("n_shingles") > 0, F.coalesce("first", "doc_id")).otherwise(F.col("doc_id"))

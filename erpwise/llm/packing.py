@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erpwise.llm.storage import read_table, stored
-from erpwise.llm.tokens import CachedTokenizer
+from erpwise.llm.tokens import ByteTokenizer
 
 SEQUENCE_TOKENS = 2048
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -36,7 +36,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = S
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = CachedTokenizer(tokenizer_file)
+        tokenizer = ByteTokenizer(tokenizer_file)
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):

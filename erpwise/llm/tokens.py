@@ -1,4 +1,4 @@
-"""Byte-level BPE ids of whole texts, with a cache of words."""
+"""Byte-level BPE ids of whole texts."""
 
 from __future__ import annotations
 
@@ -11,54 +11,18 @@ import tiktoken
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Stands for one id of its own wherever it occurs, the one after the last rank.
 END_OF_TEXT = "<|endoftext|>"
-#: White space that the split pattern may join to its neighbours: runs, and all but blank and line end.
-_RUNS = ("  ", " \n", "\n ", "\n\n\n")
-_OTHER_SPACE = [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"]
 
 
-class _Ids(dict):
-    """From a word, after a fixed text such as a blank, to its ids as bytes; emptied when it is full."""
+class ByteTokenizer:
+    """Ids of a byte-level BPE given as a file of ranks; none are added at the start or end of a text."""
 
-    def __init__(self, encoding: tiktoken.Encoding, before: str, most: int) -> None:
-        super().__init__()
-        self.encode, self.before, self.most = encoding.encode_ordinary, before, most
-
-    def __missing__(self, word: str) -> bytes:
-        ids = array("I", self.encode(self.before + word)).tobytes()
-        if len(word) < 64:
-            if len(self) >= self.most:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
-class CachedTokenizer:
-    """Ids of a byte-level BPE given as a file of ranks; none are added at the start or end of a text.
-
-    The split pattern never joins text across a single blank or line end: the blank starts the next
-    token, the line end is a token of its own.  Words between them are looked up in a cache of at most
-    ``most`` entries.  Texts with other white space are encoded whole, so the ids are always the same
-    as without a cache.
-    """
-
-    def __init__(self, ranks_file: str, most: int = 250_000) -> None:
+    def __init__(self, ranks_file: str) -> None:
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.first, self.inner = _Ids(self.encoding, "", most // 4), _Ids(self.encoding, " ", most)
-        self.end_of_text = array("I", [len(ranks)]).tobytes()
-        self.line_end = array("I", self.encoding.encode_ordinary("\n")).tobytes()
+        special = {END_OF_TEXT: len(ranks)}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def ids(self, text: str) -> bytes:
         """The ids as unsigned 32-bit integers in the machine's (little-endian) order."""
-        if END_OF_TEXT in text:
-            return self.end_of_text.join(map(self.ids, text.split(END_OF_TEXT)))
-        if text.endswith("\n\n") or any(x in text for x in _RUNS) or any(x in text for x in _OTHER_SPACE):
-            return array("I", self.encoding.encode_ordinary(text)).tobytes()
-        parts = []
-        for line in text.split("\n"):
-            head, *words = line.split(" ")
-            parts.append(self.line_end)
-            parts.append(self.first[head] if head else b"")
-            parts.extend(map(self.inner.__getitem__, words))
-        return b"".join(parts[1:])
+        ids = self.encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else self.encoding.encode_ordinary(text)
+        return array("I", ids).tobytes()

@@ -7,6 +7,9 @@ import random
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
+from erpwise.llm.blocks import paired_blocks
 from erpwise.llm.html_extraction import extract_main_text, main_text, minimum_cut
 from erpwise.llm.preference_format import format_preferences
 from erpwise.llm.vector_dedup import near_duplicate_vectors
@@ -103,3 +106,32 @@ def test_vectors_match_all_pairs(spark):
     assert [r.component_id for r in found[: len(x)]] == label.tolist()
     assert [r.n_links for r in found[len(x) :]] == [0] * 6 + [1, 1]
     assert found[-1].component_id == len(rows) - 2
+
+
+def test_equal_vectors_and_repeated_ids_are_vectors_of_their_own(spark):
+    rows = [(7, [1.0, 2.0]), (7, [1.0, 2.0]), (8, [2.0, 4.0]), (8, [-5.0, 1.0]), (9, [1.0, 2.0, 0.0]), (10, [0.0, 0.0]), (11, None), (None, [1.0, 2.0])]
+    vectors = spark.createDataFrame([(*r, None) for r in rows], "vec_id long, embedding array<float>, vector string")
+    found = sorted(map(tuple, near_duplicate_vectors(vectors).collect()), key=str)
+    linked = [(7, 2, 7, True)] * 2 + [(8, 2, 7, False)]
+    assert found == sorted([*linked, (8, 0, 8, True), (9, 0, 9, True), (10, 0, 10, True), (11, 0, 11, True), (None, 0, None, True)], key=str)
+    assert near_duplicate_vectors(vectors.limit(0)).count() == 0
+
+
+def test_blocks_of_one_large_group_are_spread_over_tasks(spark):
+    # On tables this small, Spark would broadcast one side and put all blocks into one task.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        ids = spark.range(4000)
+        members = ids.selectExpr("id", "if(id < 3000, -1, id div 4) AS key", "1 AS weight")
+        blocks = paired_blocks(members, ids.selectExpr("id", "struct(id) AS member"), "key", "id", 200)
+        tasks = blocks.filter("key = -1").groupBy(F.spark_partition_id()).count().collect()
+        pairs = blocks.filter("key = -1").groupBy("block").agg(F.count_if(F.col("side") < 2).alias("a"), F.count_if(F.col("side") == 2).alias("b"), F.max("side").alias("side"))
+        compared = pairs.selectExpr("sum(if(side = 0, a * (a - 1) / 2, a * b))").first()[0]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(tasks) > 4 and max(r["count"] for r in tasks) < sum(r["count"] for r in tasks) / 2
+    assert compared == 3000 * 2999 / 2
