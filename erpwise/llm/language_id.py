@@ -77,14 +77,14 @@ class LanguageModel:
         return np.concatenate(found) if found else np.zeros((0, len(self.weights)))
 
 
-def train_language_model(labelled: DataFrame, most_rows: int = 20_000, least_rows: int = 5) -> LanguageModel:
+def train_language_model(labelled: DataFrame, most_rows: int = 20_000) -> LanguageModel:
     """Count trigrams of ``text`` per ``language`` in a random sample of at most about ``most_rows`` labelled rows.
 
-    Labels with fewer than ``least_rows`` rows are not learnt.  The counts that reach the driver have at most
-    as many rows as labels times trigram codes.
+    Every label that occurs is learnt, and each has the same share of the sample.  The counts that reach the driver have
+    at most as many rows as labels times trigram codes.
     """
     labelled = labelled.select("text", "language").filter("text is not null and language is not null")
-    rows = {r["language"]: r["count"] for r in labelled.groupBy("language").count().filter(F.col("count") >= least_rows).collect()}
+    rows = {r["language"]: r["count"] for r in labelled.groupBy("language").count().collect()}
     languages = sorted(rows)
     share = {x: min(1.0, most_rows / len(rows) / rows[x]) for x in languages}
 
@@ -149,10 +149,11 @@ def identify_languages(
     trust: float = 0.9,
     strength: float = 20.0,
     most_evidence: float = 60.0,
+    keep: str | list[str] = "*",
 ) -> DataFrame:
     """Rows of ``documents`` as the struct ``row``, with ``language`` and its probability ``confidence``.
 
-    ``declared`` is the language that the markup or metadata names, ``host`` the site's name, whose last part is
+    Texts are scored once, and the scores are stored with the columns in ``keep`` until the priors are known.  ``declared`` is the language that the markup or metadata names, ``host`` the site's name, whose last part is
     the address suffix.  Either may be null or left out and then says nothing.  Texts without any letter, null
     and empty ones among them, and texts that fit no known language get the language "und".
     """
@@ -171,8 +172,8 @@ def identify_languages(
         return languages[F.array_position(scores, F.array_max(scores)) - 1]
 
     suffix = F.when(F.contains(name, F.lit(".")), F.substring_index(name, ".", -1))
-    rows = documents.select(F.struct("*").alias("row"), said.alias("said"), name.alias("host"), suffix.alias("suffix"))
-    scored = rows.withColumn("scores", likelihoods(F.col("row")[text]))
+    kept = F.struct(keep) if isinstance(keep, str) else F.struct(*keep)
+    scored = stored(documents.select(kept.alias("row"), said.alias("said"), name.alias("host"), suffix.alias("suffix"), likelihoods(text).alias("scores")))
     looks = scored.filter(F.exists("scores", lambda x: x != 0)).select("host", "suffix", best("scores").alias("language"))
     priors = stored(host_priors(looks, model.languages, strength)).select(F.col("host").alias("_host"), "prior")
     country = F.create_map(*(F.lit(x) for pair in SUFFIX_LANGUAGES.items() for x in pair))[F.col("suffix")]
@@ -191,18 +192,18 @@ def identify_languages(
     )
 
 
-def identify_document_languages(documents: DataFrame, least_confidence: float = 0.5) -> DataFrame:
+def identify_document_languages(documents: DataFrame, least_confidence: float = 0.5, keep: str | list[str] = "*") -> DataFrame:
     """``row``, ``language``, ``confidence`` and ``kept`` for documents (text, lang, source).
 
     The column lang serves as the declared language and as the labels of the text model; source is the
-    host.  A document is kept if its language is known with at least ``least_confidence``.
+    host.  ``row`` has the columns in ``keep``.  A document is kept if its language is known with at least ``least_confidence``.
     """
     model = train_language_model(documents.select("text", F.col("lang").alias("language")))
-    found = identify_languages(documents, model, declared=F.col("lang"), host=F.col("source"))
+    found = identify_languages(documents, model, declared=F.col("lang"), host=F.col("source"), keep=keep)
     return found.withColumn("kept", (F.col("language") != UNKNOWN) & (F.col("confidence") >= least_confidence))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every row of the ``documents`` table, and whether language filtering keeps it."""
-    found = identify_document_languages(read_table(spark, folder, "documents"))
+    found = identify_document_languages(read_table(spark, folder, "documents"), keep=["doc_id", "source", "lang"])
     return found.select("row.doc_id", "row.source", "row.lang", "language", "confidence", "kept")
