@@ -167,13 +167,9 @@ def bom_material_cost(source: Source, data_dir: str | None = None) -> DataFrame:
 
 
 def _routed_work_orders(t: Tables) -> DataFrame:
-    """Work orders that have routing operations, with their planned routing cost."""
-    wo = t["work_order"]
-    routing = [f.name for f in wo.schema.fields if f.name.startswith("routing_")]
-    operations = F.greatest(*[F.coalesce(F.size(F.col(c)), F.lit(0)) for c in routing])
-    return wo.filter(operations > 0).select(
-        "product_id", "stocked_qty", list_sum(F.col("routing_planned_cost")).alias("routing_cost")
-    )
+    """Work orders with a list of planned routing costs, and its sum."""
+    costs = F.col("routing_planned_cost")
+    return t["work_order"].filter(F.size(costs) > 0).select("product_id", "stocked_qty", list_sum(costs).alias("routing_cost"))
 
 
 def production_unit_cost(source: Source, data_dir: str | None = None) -> DataFrame:
@@ -411,13 +407,7 @@ JOIN product c ON b.component_id = c.product_id
 GROUP BY a.name"""
 
 PRODUCTION_UNIT_COST_SQL = """
-WITH operations AS (
-  SELECT work_order_id, UNNEST(routing_planned_cost) AS planned_cost, UNNEST(routing_operation_sequence) AS seq,
-         UNNEST(routing_location_id) AS loc, UNNEST(routing_scheduled_start_date) AS s1,
-         UNNEST(routing_scheduled_end_date) AS s2, UNNEST(routing_actual_start_date) AS s3,
-         UNNEST(routing_actual_end_date) AS s4, UNNEST(routing_actual_resource_hrs) AS hrs,
-         UNNEST(routing_actual_cost) AS actual_cost
-  FROM work_order),
+WITH operations AS (SELECT work_order_id, UNNEST(routing_planned_cost) AS planned_cost FROM work_order),
 routing AS (SELECT work_order_id, sum(planned_cost) AS cost FROM operations GROUP BY work_order_id),
 totals AS (
   SELECT p.name AS product, CAST(sum(r.cost) AS DECIMAL(38,4)) AS production_cost,

@@ -3,18 +3,17 @@
 ``load_erp_tables`` reads each of the twelve extracts with its declared schema
 (a missing column fails the job and names the column), sets aside rows whose
 identifying first column is null, drops resent copies of sales lines and stock
-movements, and writes one typed Parquet table per extract.  Every run writes to
-a folder of its own, so tables that an earlier run returned stay readable.  The
+movements, and writes one typed Parquet table per extract.  Every run replaces the
+output of the one before, once it is complete; see :mod:`erpwise.sources.versions`.  The
 result is a small count table per extract.
 
 Reports can then run on the loaded tables without de-duplicating again::
 
-    t = Tables(spark, f"{out}/tables", pattern="{root}/{name}", copy_free=COPY_FREE)
+    t = loaded_tables(spark, out)
 """
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from erpwise.operators.dedup import order_lines
 from erpwise.sources.schemas import COPY_KEYS, TABLE_NAMES, key_column
 from erpwise.sources.tables import Tables, as_tables, conform
+from erpwise.sources.versions import current_version, new_version, publish
 
 COPY_FREE = tuple(COPY_KEYS)
 
@@ -31,9 +31,9 @@ COPY_FREE = tuple(COPY_KEYS)
 CLUSTERED = {"sales_order_header": "sales_order_id", "sales_order_detail": "sales_order_id"}
 
 
-def new_output_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one run of a job under the session's warehouse directory."""
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}-{uuid.uuid4().hex}"
+def default_output_dir(spark: SparkSession, name: str) -> str:
+    """The folder of a job under the session's warehouse directory."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
 
 
 def _read_raw(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
@@ -73,8 +73,8 @@ def load_erp_tables(
 ) -> DataFrame:
     """Load the twelve raw extracts into typed tables; report rows read, loaded and quarantined.
 
-    Writes ``{out_dir}/tables/{name}`` and ``{out_dir}/quarantine/{name}``; the
-    folder must be new, and by default is.  A row with a null first column is
+    Writes ``tables/{name}`` and ``quarantine/{name}`` as a new version of ``out_dir``, which by default
+    is in the warehouse and replaces the version before.  A row with a null first column is
     quarantined; a row repeating the id of an earlier sales line or stock
     movement is a copy and is neither loaded nor quarantined.  Every other row
     is loaded unchanged, orphans and null measures included.
@@ -83,15 +83,17 @@ def load_erp_tables(
     written at once (separate Spark jobs submitted from driver threads); small
     tables then share the executors instead of each leaving most of them idle.
     """
-    out_dir = (out_dir or new_output_dir(spark, "erpwise_load")).rstrip("/")
+    out_dir = out_dir or default_output_dir(spark, "erpwise_load")
+    version = new_version(out_dir)
     with ThreadPoolExecutor(max_workers=max(1, concurrent_tables)) as pool:
-        counts = list(pool.map(lambda table: _load_table(spark, raw_dir, out_dir, table), TABLE_NAMES))
+        counts = list(pool.map(lambda table: _load_table(spark, raw_dir, version, table), TABLE_NAMES))
+    publish(spark, out_dir, version)
     return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint")
 
 
 def loaded_tables(spark: SparkSession, out_dir: str) -> Tables:
-    """The typed, copy-free tables written by :func:`load_erp_tables`."""
-    return Tables(spark, f"{out_dir.rstrip('/')}/tables", pattern="{root}/{name}", copy_free=COPY_FREE)
+    """The typed, copy-free tables of the last complete :func:`load_erp_tables` into ``out_dir``."""
+    return Tables(spark, f"{current_version(spark, out_dir)}/tables", pattern="{root}/{name}", copy_free=COPY_FREE)
 
 
 def sales_line_dedup(
@@ -101,14 +103,17 @@ def sales_line_dedup(
 
     Copies that were sent again share the line id and are identical, so any one
     is kept.  Lines without an id, orphan lines, null offers and null prices stay
-    as they are.  The output folder must be new, and by default is.  Running the
+    as they are.  A new version of ``out_dir`` replaces the one before.  Running the
     job on its own output returns the same rows.
     """
     t = as_tables(source, data_dir)
     spark = t.spark
-    target = (out_dir or new_output_dir(spark, "erpwise_clean")).rstrip("/") + "/sales_order_detail"
+    out_dir = out_dir or default_output_dir(spark, "erpwise_clean")
+    version = new_version(out_dir)
+    target = f"{version}/sales_order_detail"
     lines = conform(t["sales_order_detail"], "sales_order_detail", keep_extra=False)
     _without_copies(lines, "sales_order_detail_id").write.parquet(target)
+    publish(spark, out_dir, version)
     return spark.read.parquet(target)
 
 
@@ -117,10 +122,11 @@ def sales_mart(source: Tables | SparkSession, data_dir: str | None = None, out_d
 
     Adds the order's date, customer and territory, the customer's store, the product's category, and revenue, cost and
     margin.  Absent customers and products leave nulls and remove no line.  Lines without an order go to a table of
-    their own, ``lines_without_order``, beside ``sales``.  The output folder must be new, and by default is.
+    their own, ``lines_without_order``, beside ``sales``.  A new version of ``out_dir`` replaces the one before.
     """
     t = as_tables(source, data_dir)
-    target = (out_dir or new_output_dir(t.spark, "erpwise_mart")).rstrip("/")
+    out_dir = out_dir or default_output_dir(t.spark, "erpwise_mart")
+    target = new_version(out_dir)
     lines = order_lines(t, "product_id", "special_offer_id", "order_qty", "line_total")
     orders = t["sales_order_header"].select("sales_order_id", "order_date", "customer_id", "territory_id")
     lines.join(orders, "sales_order_id", "left_anti").write.parquet(f"{target}/lines_without_order")
@@ -138,6 +144,7 @@ def sales_mart(source: Tables | SparkSession, data_dir: str | None = None, out_d
         )
     )
     sales.write.parquet(f"{target}/sales")
+    publish(t.spark, out_dir, target)
     return t.spark.read.schema(sales.schema).parquet(f"{target}/sales")
 
 

@@ -10,10 +10,11 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
-from builders import T0, d, product, tables
+from builders import d, product, T0, table, tables
 
 from erpwise.operators.graph import CycleError
 from erpwise.plans import dashboard, inventory, manufacturing, procurement, promotions, sales, stores, vendors
+from erpwise.sources.tables import Tables
 
 
 def rows(df):
@@ -256,6 +257,7 @@ def test_routing_grain_and_zero_output(spark):
             {"work_order_id": 1, "product_id": 1, "stocked_qty": 10, "routing_planned_cost": [d(30), d(20)]},
             {"work_order_id": 2, "product_id": 1, "stocked_qty": 5},
             {"work_order_id": 3, "product_id": 2, "stocked_qty": 0, "routing_planned_cost": [d(4)]},
+            {"work_order_id": 4, "product_id": 1, "stocked_qty": 7, "routing_actual_cost": [d(9)]},
         ],
     )
     got = rows(manufacturing.production_unit_cost(t))
@@ -299,6 +301,9 @@ def test_bom_explosion_sums_paths(spark):
         (2, 3, 1, Decimal("3.000000")),
     ]
     cost = rows(manufacturing.bom_rollup_cost(t))
+    # Without a quantity, a component can't be counted.
+    t.frames["bill_of_materials"] = t["bill_of_materials"].unionByName(table(spark, "bill_of_materials", [edge(6, 2, 9, 1) | {"per_assembly_qty": None}]))
+    assert rows(manufacturing.bom_explosion(Tables(spark, frames=t.frames))) == got
     assert cost == [(1, 1, 0, Decimal("11.250000")), (2, 1, 0, Decimal("4.500000"))]
 
 

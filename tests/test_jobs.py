@@ -7,15 +7,16 @@ import tempfile
 from datetime import timedelta
 
 import pytest
-from builders import T0, d, table
+from builders import T0, d, table, tables
 from conftest import scale_dir
 from oracle import duck, rows_of, same_bag
 from pyspark.sql import functions as F
 
 from erpwise.plans.sales import product_units_sold
-from erpwise.sources.loader import LOAD_ERP_TABLES_SQL, load_erp_tables, loaded_tables, sales_line_dedup
+from erpwise.sources.loader import LOAD_ERP_TABLES_SQL, load_erp_tables, loaded_tables, sales_line_dedup, sales_mart
 from erpwise.sources.schemas import RAW_SCHEMAS
 from erpwise.sources.tables import MissingColumnsError, Tables, conform, scan_table
+from erpwise.sources.versions import NoVersionError, current_version, new_version
 from erpwise.streaming.stock_movements import STOCK_MOVEMENT_TOTALS_SQL, movement_totals, run_stock_movement_stream
 
 
@@ -47,8 +48,7 @@ def test_concurrent_load_matches_a_sequential_one(spark):
     concurrent = rows_of(load_erp_tables(spark, folder, four, concurrent_tables=4))
     assert same_bag(sequential, concurrent)
     for name in RAW_SCHEMAS:
-        a = spark.read.parquet(os.path.join(one, "tables", name))
-        b = spark.read.parquet(os.path.join(four, "tables", name))
+        a, b = loaded_tables(spark, one)[name], loaded_tables(spark, four)[name]
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
 
 
@@ -135,3 +135,28 @@ def test_stream_matches_sql_over_whole_table(spark):
     result = run_stock_movement_stream(spark, f"{base}/arrivals", f"{base}/out", f"{base}/ckpt", max_files_per_trigger=2)
     expected = [tuple(r) for r in duck(folder).execute(STOCK_MOVEMENT_TOTALS_SQL).fetchall()]
     assert same_bag(rows_of(result), expected)
+
+
+def test_a_rerun_replaces_the_output_and_a_broken_one_leaves_it(spark):
+    def shop(units: int) -> Tables:
+        line = {"sales_order_id": 1, "sales_order_detail_id": 1, "product_id": 1, "order_qty": units}
+        return tables(spark, sales_order_detail=[line, line], sales_order_header=[{"sales_order_id": 1, "customer_id": 1}])
+
+    def raw(units: int) -> str:
+        folder = scratch()
+        for name, frame in shop(units).frames.items():
+            frame.write.parquet(f"{folder}/{name}.parquet")
+        return folder
+
+    out = scratch()
+    for job, name in ((sales_line_dedup, "sales_order_detail"), (sales_mart, "sales")):
+        first = job(shop(2), out_dir=f"{out}/{name}")
+        job(shop(3), out_dir=f"{out}/{name}")
+        spark.range(1).write.parquet(f"{new_version(f'{out}/{name}')}/{name}")  # a run that broke off
+        assert [r.order_qty for r in spark.read.parquet(f"{current_version(spark, f'{out}/{name}')}/{name}").collect()] == [3]
+        assert [r.order_qty for r in first.collect()] == [2]
+    with pytest.raises(NoVersionError):
+        loaded_tables(spark, f"{out}/load")
+    for units in (2, 3):
+        load_erp_tables(spark, raw(units), f"{out}/load")
+        assert [r.order_qty for r in loaded_tables(spark, f"{out}/load")["sales_order_detail"].collect()] == [units]

@@ -25,6 +25,7 @@ from erpwise.plans import (
 )
 from erpwise.sources.audit import missing_reference_audit
 from erpwise.sources.loader import sales_mart
+from erpwise.sources.versions import current_version
 
 
 def in_order(df):
@@ -330,7 +331,7 @@ def test_sales_mart_keeps_every_line_with_an_order(spark, shop, tmp_path):
     mart = sales_mart(shop, out_dir=str(tmp_path / "mart"))
     got = rows(mart.select("sales_order_detail_id", "customer_id", "store_id", "category", "revenue", "cost", "margin"))
     assert got == [(1, 5, None, "c", d(3), d(4), d(-1)), (2, 6, 9, "c", d("0.005"), d("0.5"), d("-0.495")), (3, 7, 9, None, d(1), d(2), d(-1))]
-    assert spark.read.parquet(str(tmp_path / "mart" / "lines_without_order")).count() == 1
+    assert spark.read.parquet(current_version(spark, str(tmp_path / "mart")) + "/lines_without_order").count() == 1
 
 
 def test_purchases_by_month_and_shipping_days(spark):
