@@ -2,8 +2,9 @@
 
 The patterns find assignments to names like password, cloud access keys and long hexadecimal strings.  Other
 secrets have no fixed shape but look random.  Two first-order Markov models over characters, one of
-random strings and one of ordinary identifiers, are trained on labelled samples.  A long run of
-key characters is a secret if it is much likelier under the first model than under the second.
+random strings and one of ordinary identifiers, are trained on labelled samples.  In each run of key characters, the
+stretch that the first model explains best against the second is a secret if its log-likelihood ratio is high
+enough.  A key is thus found inside a longer path too, and a short or plain string needs no rule of its own.
 """
 
 from __future__ import annotations
@@ -27,10 +28,9 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 RANDOM = "random"
-LEAST_RUN = 20
 _COMPILED = {kind: (re.compile(p, re.ASCII), group, least) for kind, (p, group, least) in PATTERNS.items()}
-_RUN = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_RUN},}}")
-_MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
+_KEY = np.zeros(128, dtype=bool)
+_KEY[[ord(c) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"]] = True
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str, int]]:
@@ -53,16 +53,35 @@ class RandomnessModel:
     ratios: np.ndarray
     threshold: float
 
-    def is_random(self, run: str) -> bool:
-        """Whether the ratio of the whole run, per character, exceeds the threshold."""
-        codes = np.frombuffer(b"\0" + run.encode("ascii", "replace"), dtype=np.uint8)
-        return bool(self.ratios[codes[:-1], codes[1:]].mean() > self.threshold)
-
-
-def train_randomness_model(samples: DataFrame, threshold: float = 0.25, smooth: float = 0.5) -> RandomnessModel:
+    def random_spans(self, text: str) -> list[tuple[int, int]]:
+        """Stretches of key characters whose summed ratio reaches the threshold, each the best of what surrounds it."""
+        codes = np.minimum(np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32), 127)
+        key = _KEY[codes]
+        before = np.concatenate([[0], np.where(key[:-1], codes[:-1], 0)])[: len(codes)]
+        ratios = np.where(key, self.ratios[before, codes], 0.0)
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], key, [False]]).astype(np.int8)))
+        starts, ends = edges[::2], edges[1::2]
+        if not len(starts):
+            return []
+        # Most runs have too little in their favour, even without what speaks against them.
+        most = np.add.reduceat(np.maximum(ratios, 0.0), starts)
+        found, parts = [], [(a, b) for a, b in zip(starts[most >= self.threshold].tolist(), ends[most >= self.threshold].tolist(), strict=True)]
+        while parts:
+            first, end = parts.pop()
+            sums = np.concatenate([[0.0], np.cumsum(ratios[first:end])])
+            gains = sums - np.minimum.accumulate(sums)
+            b = int(gains.argmax())
+            if gains[b] >= self.threshold:
+                a = int(sums[: b + 1].argmin())
+                found.append((first + a, first + b))
+                parts += [(first, first + a), (first + b, end)]
+        return sorted(found)
+
+
+def train_randomness_model(samples: DataFrame, threshold: float = 25.0, smooth: float = 0.5) -> RandomnessModel:
     """Count pairs of characters in ``samples`` (text, random: whether it is a random string).
 
-    The start of a text counts as character 0.  At most 2 x 128 x 128 counts reach the driver.
+    The start of a text counts as character 0.  ``threshold`` is the log-likelihood ratio that a stretch needs.  At most 2 x 128 x 128 counts reach the driver.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,16 +105,17 @@ def train_randomness_model(samples: DataFrame, threshold: float = 0.25, smooth:
 def labelled_samples(documents: DataFrame, most_documents: int = 5_000, strings: int = 5_000) -> DataFrame:
     """Samples for the models: words of up to about ``most_documents`` documents, and random strings.
 
-    Ordinary identifiers are the texts' words, alone and joined as in names of variables and files.  Random
+    Ordinary identifiers are all words of these texts, alone and some of them joined as in names of variables and files.  Random
     strings are digests of numbers in the alphabets that keys are written in.  Long runs with
     digits are left out of the ordinary words, as they may be secrets themselves.
     """
     share = min(1.0, most_documents / max(documents.count(), 1))
     words = F.filter(F.split("text", "[^A-Za-z0-9]+"), lambda x: F.length(x).between(2, 30))
-    joined = [F.array_join(F.slice(words, start, 4), mark) for start, mark in ((1, "_"), (5, "-"), (9, ""), (13, "/"))]
+    mixed = F.shuffle(words, seed=1)
+    joined = [F.array_join(F.slice(mixed, start, 4), mark) for start, mark in ((1, "_"), (5, "-"), (9, ""), (13, "/"))]
     ordinary = (
         documents.sample(fraction=share, seed=1)
-        .select(F.explode(F.concat(F.slice(words, 1, 50), F.array(*joined))).alias("text"), F.lit(False).alias("random"))
+        .select(F.explode(F.concat(words, F.array(*joined))).alias("text"), F.lit(False).alias("random"))
         .filter(r"text != '' and not text rlike '[0-9].*[0-9].*[0-9]'")
     )
     digest = F.sha2(F.col("id").cast("string"), 256)
@@ -114,7 +134,7 @@ def scan_for_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
 
     ``found`` has a count for each pattern (n_assign, n_access, n_hex), base_sha256, a digest of the patterns'
     spans, and spans, all spans with those of the Markov models.  A span is kind:start:end in
-    code points, end exclusive; spans are sorted by start and kind.  Runs that a pattern covers are not
+    code points, end exclusive; spans are sorted by start and kind.  Stretches that a pattern touches are not
     reported again.  Null and empty texts have no spans.
     """
     schema = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
@@ -125,11 +145,7 @@ def scan_for_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
         for text in texts:
             text = text.as_py() or ""
             base = pattern_spans(text)
-            more = [
-                (m.start(), len(PATTERNS), RANDOM, m.end())
-                for m in _RUN.finditer(text)
-                if _MIXED.match(m[0]) and not any(a < m.end() and m.start() < b for a, _, _, b in base) and model.is_random(m[0])
-            ]
+            more = [(a, len(PATTERNS), RANDOM, b) for a, b in model.random_spans(text) if not any(x < b and a < y for x, _, _, y in base)]
             kinds = [x[2] for x in base]
             digest = hashlib.sha256(_spans(base).encode()).hexdigest()
             rows.append((*(kinds.count(kind) for kind in PATTERNS), digest, _spans(sorted(base + more))))
