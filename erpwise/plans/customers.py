@@ -1,10 +1,15 @@
-"""Customer behaviour: scores by recency, frequency and spend, and products bought together."""
+"""Customer behaviour: scores by recency, frequency and spend, and products bought together in pairs or larger sets."""
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from erpwise.operators.pairs import pairs_within
 from erpwise.plans.common import shape
 from erpwise.session import checkpoint_dir
 from erpwise.sources.tables import Tables, as_tables
@@ -58,22 +63,22 @@ def customer_value_scores(source: Source, data_dir: str | None = None) -> DataFr
     )
 
 
+def _baskets(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Sales lines that belong to an order, and each order's products once."""
+    lines = t["sales_order_detail"].select("sales_order_id", "product_id").filter("sales_order_id is not null")
+    return lines, lines.filter("product_id is not null").repartition("sales_order_id").distinct()
+
+
 def products_bought_together(source: Source, data_dir: str | None = None) -> DataFrame:
     """Pairs of products that share an order, with the number of orders and the lift over chance.
 
-    Lines are reduced to one row per order and product.  Both sides of the pairing use that one shuffle by
-    order, and pairs are counted where they arise.
+    Lines are reduced to one row per order and product, and pairs are counted where they arise.  The pairs of a very
+    long order are spread over many tasks.
     """
     t = as_tables(source, data_dir)
-    lines = t["sales_order_detail"].select("sales_order_id", "product_id").filter("sales_order_id is not null")
-    baskets = lines.filter("product_id is not null").repartition("sales_order_id").distinct()
-    pairs = (
-        baskets.withColumnRenamed("product_id", "product_a")
-        .join(baskets.withColumnRenamed("product_id", "product_b"), "sales_order_id")
-        .filter("product_a < product_b")
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("orders_together"))
-    )
+    lines, baskets = _baskets(t)
+    pairs = pairs_within(baskets, "sales_order_id", "product_id").groupBy(F.col("a").alias("product_a"), F.col("b").alias("product_b"))
+    pairs = pairs.agg(F.count(F.lit(1)).alias("orders_together"))
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     every = lines.agg(F.count_distinct("sales_order_id")).scalar()
     out = pairs.join(per_product.toDF("product_a", "orders_a"), "product_a").join(per_product.toDF("product_b", "orders_b"), "product_b")
@@ -84,6 +89,39 @@ def products_bought_together(source: Source, data_dir: str | None = None) -> Dat
     )
 
 
+def frequent_baskets(source: Source, data_dir: str | None = None, min_share: float | Decimal = Decimal("0.01")) -> DataFrame:
+    """Sets of two or more products that at least ``min_share`` of all orders hold together, with the number of orders.
+
+    Every part of a frequent set is frequent too.  The search therefore starts from frequent pairs and makes sets one
+    product longer at a time, only by pairs that are frequent themselves and only in orders that hold them.  It ends when no
+    longer set is frequent.
+    """
+    t = as_tables(source, data_dir)
+    checkpoint_dir(t.spark)
+    lines, baskets = _baskets(t)
+    orders = lines.agg(F.count_distinct("sales_order_id")).first()[0]
+    least = max(1, math.ceil(Decimal(str(min_share)) * orders))
+
+    def frequent(rows: DataFrame, *key: str) -> DataFrame:
+        return rows.groupBy(*key).agg(F.count(F.lit(1)).alias("orders")).filter(F.col("orders") >= least).checkpoint()
+
+    common = baskets.join(frequent(baskets, "product_id"), "product_id", "left_semi")
+    pairs = pairs_within(common, "sales_order_id", "product_id")
+    found = frequent(pairs, "a", "b")
+    pairs = pairs.join(found, ["a", "b"], "left_semi").checkpoint()
+    levels = [found.select(F.array("a", "b").alias("products"), "orders")]
+    held = pairs.select("sales_order_id", F.array("a", "b").alias("products"), F.col("b").alias("a"))
+    while True:
+        longer = held.join(pairs, ["sales_order_id", "a"]).select("sales_order_id", F.array_append("products", F.col("b")).alias("products"), F.col("b").alias("a"))
+        found = frequent(longer, "products")
+        if found.isEmpty():
+            break
+        levels.append(found)
+        held = longer.join(found, "products", "left_semi").checkpoint()
+    out = reduce(DataFrame.unionAll, levels)
+    return shape(out.withColumn("size", F.size("products")), "products array<bigint>, size int, orders bigint")
+
+
 CUSTOMER_VALUE_SCORES_SQL = """
 WITH customers AS (
   SELECT customer_id, max(order_date) AS last_order, count(*) AS orders, sum(total_due) AS spend
@@ -105,3 +143,19 @@ SELECT product_a, product_b, orders_together, a.orders AS orders_a, b.orders AS
        CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT sales_order_id) FROM sales_order_detail)
          / (CAST(a.orders AS DOUBLE) * b.orders) AS lift
 FROM pairs JOIN per_product a ON a.product_id = product_a JOIN per_product b ON b.product_id = product_b"""
+
+
+FREQUENT_BASKETS_SQL = """
+WITH RECURSIVE least AS (SELECT count(DISTINCT sales_order_id) AS orders FROM sales_order_detail),
+common AS (
+  SELECT product_id, list(DISTINCT sales_order_id) AS held FROM sales_order_detail
+  WHERE sales_order_id IS NOT NULL AND product_id IS NOT NULL
+  GROUP BY product_id HAVING 100 * count(DISTINCT sales_order_id) >= (SELECT orders FROM least)),
+sets AS (
+  SELECT [product_id] AS products, product_id AS last_one, held FROM common
+  UNION ALL
+  SELECT * FROM (
+    SELECT list_append(products, c.product_id), c.product_id, list_intersect(s.held, c.held) AS both_hold
+    FROM sets s JOIN common c ON c.product_id > last_one)
+  WHERE 100 * len(both_hold) >= (SELECT orders FROM least))
+SELECT products, CAST(len(products) AS INTEGER) AS size, len(held) AS orders FROM sets WHERE len(products) > 1"""

@@ -117,6 +117,21 @@ def sales_line_dedup(
     return spark.read.parquet(target)
 
 
+def with_order_and_product(lines: DataFrame, orders: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales lines that have an order, with its columns, the customer's store, the product's category, cost and margin."""
+    cost = (F.col("order_qty") * F.col("standard_cost")).cast("decimal(38,4)")
+    return (
+        lines.join(orders, "sales_order_id")
+        .join(stores, "customer_id", "left")
+        .join(products, "product_id", "left")
+        .select(
+            "sales_order_detail_id", "sales_order_id", "order_date", "customer_id", "store_id", "territory_id", "product_id",
+            F.col("category_name").alias("category"), "special_offer_id", "order_qty", F.col("line_total").alias("revenue"), cost.alias("cost"),
+            (F.col("line_total") - cost.cast("decimal(31,4)")).cast("decimal(38,6)").alias("margin"),
+        )
+    )
+
+
 def sales_mart(source: Tables | SparkSession, data_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Write and return the sales table behind the dashboard: every sales line once, with its order and customer.
 
@@ -131,18 +146,8 @@ def sales_mart(source: Tables | SparkSession, data_dir: str | None = None, out_d
     orders = t["sales_order_header"].select("sales_order_id", "order_date", "customer_id", "territory_id")
     lines.join(orders, "sales_order_id", "left_anti").write.parquet(f"{target}/lines_without_order")
     stores = t["sales_customer"].select("customer_id", "store_id")
-    products = t["product"].select("product_id", F.col("category_name").alias("category"), "standard_cost")
-    cost = (F.col("order_qty") * F.col("standard_cost")).cast("decimal(38,4)")
-    sales = (
-        lines.join(orders, "sales_order_id")
-        .join(stores, "customer_id", "left")
-        .join(products, "product_id", "left")
-        .select(
-            "sales_order_detail_id", "sales_order_id", "order_date", "customer_id", "store_id", "territory_id", "product_id", "category",
-            "special_offer_id", "order_qty", F.col("line_total").alias("revenue"), cost.alias("cost"),
-            (F.col("line_total") - cost.cast("decimal(31,4)")).cast("decimal(38,6)").alias("margin"),
-        )
-    )
+    products = t["product"].select("product_id", "category_name", "standard_cost")
+    sales = with_order_and_product(lines, orders, stores, products)
     sales.write.parquet(f"{target}/sales")
     publish(t.spark, out_dir, target)
     return t.spark.read.schema(sales.schema).parquet(f"{target}/sales")

@@ -22,6 +22,11 @@ def rows_of(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
+def hashable(rows: list[tuple]) -> list[tuple]:
+    """The rows with their lists as tuples."""
+    return [tuple(tuple(x) if isinstance(x, list) else x for x in row) for row in rows]
+
+
 def same_bag(left: list[tuple], right: list[tuple]) -> bool:
     return Counter(left) == Counter(right)
 
