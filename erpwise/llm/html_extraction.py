@@ -35,6 +35,8 @@ BOILERPLATE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "se
 CONTENT_ELEMENTS = {"article", "main"}
 #: Parts of class names and ids that say what an element is for.
 BOILERPLATE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "reply", "respond", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: What sites call the part for readers.  Ids of that name may as well come from a heading, so only classes count.
+READER_CLASSES = {"replies", "responses", "reviews"}
 CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story"}
 #: Those of them that are also common words of headings and topics.
 AMBIGUOUS_NAMES = {"banner", "comment", "menu", "modal", "navigation", "notice", "related", "reply", "share", "sharing", "social", "widget"}
@@ -51,6 +53,8 @@ IN_BOILERPLATE, IN_CONTENT, IN_NAMED_CONTENT, HEADING = -9.0, 3.0, 1.5, 1.0
 #: Weight of a name that may as well be the topic of a part of the article; each unlinked word in the element takes PER_WORD off it.
 PERHAPS_BOILERPLATE = -6.0
 PER_WORD, MOST_WORDS, SENTENCE, LINKED, START = 0.06, 40, 0.6, -3.0, -0.9
+#: Unlinked words in the paragraphs of one element that take START off each of them, so the lines of a poem are judged together.
+TOGETHER = 100
 #: Weight of the edge between neighbours in one element; it falls with the steps to their common element.
 SMOOTH = 0.8
 #: Weight of the edges from a heading to the text that follows in the same element, from a list to the text
@@ -80,7 +84,7 @@ def _letters(text: str) -> str:
 class _Blocks(HTMLParser):
     """Collects blocks as (text, words in links, score of the elements around, path of open elements, names around).
 
-    ``headings`` and ``lists`` have the numbers of the elements of these kinds.
+    ``headings``, ``lists`` and ``paragraphs`` have the numbers of the elements of these kinds.
     """
 
     def __init__(self) -> None:
@@ -90,6 +94,7 @@ class _Blocks(HTMLParser):
         self.text: list[str] = []
         self.headings: set[int] = set()
         self.lists: set[int] = set()
+        self.paragraphs: set[int] = set()
         self.linked = self.count = self.silent = self.links = 0
 
     def _end_block(self) -> None:
@@ -120,8 +125,9 @@ class _Blocks(HTMLParser):
             parts = {x.lower() for x in _PARTS.findall(name)}
             if parts & LAYOUT_NAMES:
                 continue
-            if parts & BOILERPLATE_NAMES or parts & {"header", "masthead"} and not any(x[3] for x in self.open):
-                others = parts - BOILERPLATE_NAMES - BOX_NAMES
+            for_readers = parts & READER_CLASSES if name != given.get("id") else set()
+            if parts & BOILERPLATE_NAMES or for_readers or parts & {"header", "masthead"} and not any(x[3] for x in self.open):
+                others = parts - BOILERPLATE_NAMES - BOX_NAMES - for_readers
                 topic = _letters(name) if others and name == given.get("id") else None
                 names.append(_Name(not inside or not others and not parts & AMBIGUOUS_NAMES, topic))
             elif parts & CONTENT_NAMES:
@@ -144,6 +150,8 @@ class _Blocks(HTMLParser):
             self.headings.add(self.count)
         elif tag in LISTS:
             self.lists.add(self.count)
+        elif tag == "p":
+            self.paragraphs.add(self.count)
         self.silent += tag in SILENT
         self.links += tag == "a"
         self.open.append((tag, self.count, *(self._purpose(tag, attrs) if tag not in INLINE or attrs and tag != "a" else (False, 0.0, []))))
@@ -235,11 +243,18 @@ def main_text(html: str) -> str:
     scores, edges, last_in = [], [], {}
     list_of = [next((i for i in reversed(b[3]) if i in parser.lists), None) for b in blocks]
     items = Counter(list_of)
+    # For a paragraph, the element around it; its paragraphs are judged together.
+    around_paragraph = [b[3][-2] if len(b[3]) > 1 and b[3][-1] in parser.paragraphs else None for b in blocks]
+    together: Counter[int | None] = Counter()
+    for element, (text, linked, *_) in zip(around_paragraph, blocks, strict=True):
+        together[element] += text.count(" ") + 1 - linked
     for k, (text, linked, around, path, names) in enumerate(blocks):
         around += min((name.weight() for name in chain(*names)), default=0.0)
         words = text.count(" ") + 1
         heading = not parser.headings.isdisjoint(path)
         start = START if list_of[k] is None else START / items[list_of[k]]
+        if around_paragraph[k] is not None:
+            start *= max(0.0, 1 - together[around_paragraph[k]] / TOGETHER)
         score = start + HEADING * heading + around + PER_WORD * min(words, MOST_WORDS) + SENTENCE * text.endswith(_ENDS) + LINKED * min(linked / words, 1)
         scores.append(score)
         parent = path[:-1]
@@ -249,7 +264,8 @@ def main_text(html: str) -> str:
             edges.append((k - 1, k, SMOOTH / (1 + max(len(path), len(other)) - common)))
             # What holds the heading or list before this block, if that was one.
             outer = next((n for n, i in enumerate(other) if i in parser.headings or i == list_of[k - 1]), None)
-            if outer is not None and common >= outer or list_of[k] is not None and common >= path.index(list_of[k]):
+            after_list = heading and list_of[k - 1] is not None  # a heading opens something new, often after a menu
+            if outer is not None and common >= outer and not after_list or list_of[k] is not None and common >= path.index(list_of[k]):
                 edges.append((k - 1, k, TIED))
         if parent in last_in and last_in[parent] < k - 1:
             edges.append((last_in[parent], k, SMOOTH / 2))

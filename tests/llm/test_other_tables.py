@@ -64,6 +64,25 @@ def test_topics_in_names_do_not_hide_sections():
     assert main_text(page % (long, long)) == "\n".join(kept)
 
 
+def test_lines_of_a_poem_are_judged_together():
+    lines = [f"line {i} of a quiet song about rain" for i in range(24)]
+    menu = "<ul><li><a href=/>Home</a><li><a href=/a>About us</a></ul>"
+    foot = "<div><p>Copyright 2024 Rain</p><p>All rights reserved</p></div>"
+    poem = "".join(f"<p>{line}</p>" for line in lines)
+    for body in (poem, f"<div>{poem}</div>"):
+        assert main_text(f"<body>{menu}<h1>Rain song</h1>{body}{foot}</body>").split("\n") == ["Rain song", *lines]
+
+
+def test_readers_answers_go_but_a_section_of_that_name_stays():
+    text = "A sentence of the article itself. " * 9
+    answers = "<p>Ann: nice article, thank you for it all.</p><p>Bob: nice one, I would say so too.</p>"
+    for name in ("responses", "replies", "user-reviews"):
+        assert main_text(f"<article><p>{text}</p><div class='{name}'>{answers}</div></article>") == text.strip()
+    section = "<section id='responses'><h2>Responses</h2><p>This part stays.</p></section>"
+    assert main_text(f"<article><p>{text}</p>{section}</article>").split("\n")[1:] == ["Responses", "This part stays."]
+
+
+
 def test_pages_without_hints_and_odd_pages(spark):
     long = "This is a page without any hints, but its sentences are long enough to tell what it is about."
     page = f"<div><a href=a>Home</a><a href=b>News</a></div><div><p>{long}</p><p>Short.</p><p>{long}</p></div><div><a href=c>Imprint</a></div>"
