@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from erpwise.functions.measures import int_mean, ratio2
 from erpwise.operators.dedup import order_lines, sales_lines, stock_movements
 from erpwise.operators.nested import unnest
+from erpwise.operators.spread import spread
 from erpwise.plans.common import shape
 from erpwise.plans.promotions import offers
 from erpwise.plans.shared_sql import SALES_LINES_CTE, STOCK_MOVEMENTS_CTE
@@ -160,9 +161,8 @@ def customer_category_sales(source: Source, data_dir: str | None = None) -> Data
         F.sum("order_qty").alias("sold"), F.sum("line_total").alias("revenue")
     )
     orders = t["sales_order_header"].select("sales_order_id", "customer_id")
-    per_customer = per_order.join(orders, "sales_order_id").groupBy("customer_id", "product_id").agg(
-        F.sum("sold").alias("sold"), F.sum("revenue").alias("revenue")
-    )
+    bought = spread(per_order.join(orders, "sales_order_id").drop("sales_order_id"), t.rows("sales_order_detail"), "customer_id", "product_id")
+    per_customer = bought.groupBy("customer_id", "product_id").agg(F.sum("sold").alias("sold"), F.sum("revenue").alias("revenue"))
     products = t["product"].filter(F.col("product_subcategory_id").isNotNull()).select(
         "product_id", F.col("category_name").alias("category")
     )
