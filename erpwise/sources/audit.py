@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from erpwise.operators.dedup import order_lines, stock_movements
 from erpwise.operators.nested import purchase_lines
+from erpwise.operators.spread import spread
 from erpwise.plans.common import shape
 from erpwise.plans.shared_sql import PURCHASE_LINES_CTE, SALES_LINES_CTE, STOCK_MOVEMENTS_CTE
 from erpwise.sources.schemas import RAW_SCHEMAS, key_column
@@ -101,6 +102,7 @@ def stock_ledger_reconciliation(source: Tables | SparkSession, data_dir: str | N
     both = side(moved, F.col("transaction_type"), "reference_order_id", "quantity", False).unionAll(
         reduce(DataFrame.unionAll, expected).filter("product_id is not null")
     )
+    both = spread(both, 2 * t.rows("transaction_history"), "order_id", "product_id")
     sums = both.groupBy("transaction_type", "order_id", "product_id").agg(F.sum("ledger_qty").alias("ledger_qty"), F.sum("expected_qty").alias("expected_qty"))
     return shape(
         sums.filter("ledger_qty != expected_qty").withColumn("difference", F.col("ledger_qty") - F.col("expected_qty")),
