@@ -50,9 +50,7 @@ def material_requirements_plan(source: Source, data_dir: str | None = None) -> D
     t = as_tables(source, data_dir)
     checkpoint_dir(t.spark)
     orders = t["sales_order_header"].filter(F.col("status") == IN_PROCESS).select("sales_order_id")
-    lines = order_lines(
-        t, "product_id", "order_qty", keep_if=lambda df: df.join(orders, "sales_order_id", "left_semi"), by_order=True
-    )
+    lines = order_lines(t, "product_id", "order_qty").join(orders, "sales_order_id", "left_semi")
     demand = lines.filter("product_id is not null").groupBy("product_id").agg(F.sum("order_qty").alias("demand")).filter("demand > 0")
     demand = demand.checkpoint()
     edges = current_edges(t["bill_of_materials"]).filter("qty is not null and component_id is not null")

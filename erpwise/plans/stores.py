@@ -114,9 +114,7 @@ def store_channel_products(source: Source, data_dir: str | None = None) -> DataF
     """Units sold through store accounts per product name, with no limit."""
     t = as_tables(source, data_dir)
     order_ids = _store_order_ids(t).select("sales_order_id")
-    lines = order_lines(
-        t, "product_id", "order_qty", keep_if=lambda df: df.join(order_ids, "sales_order_id", "left_semi"), by_order=True
-    )
+    lines = order_lines(t, "product_id", "order_qty").join(order_ids, "sales_order_id", "left_semi")
     per_id = lines.groupBy("product_id").agg(F.sum("order_qty").alias("sold"))
     products = t["product"].select("product_id", F.col("name").alias("product"))
     out = per_id.join(products, "product_id").groupBy("product").agg(F.sum("sold").alias("sold"))
