@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erpwise.operators.spread import spread
 
-def pairs_within(rows: DataFrame, group: str, item: str, block: int = 500) -> DataFrame:
+
+def pairs_within(rows: DataFrame, group: str, item: str, block: int = 500, total: int = 0) -> DataFrame:
     """``group``, ``a`` and ``b`` for any two items a < b of a group; ``rows`` holds each item once per group.
 
     The items of a group are dealt into blocks of about ``block``, and each pair of blocks is a unit of work of its own.
-    A very large group is thus spread over many tasks, while an ordinary one is a single block.
+    A very large group is thus spread over many tasks, while an ordinary one is a single block.  ``total`` is about
+    the number of ``rows``, if they may be many.
     """
     sizes = rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / block).alias("_blocks"))
     dealt = (
@@ -22,4 +25,4 @@ def pairs_within(rows: DataFrame, group: str, item: str, block: int = 500) -> Da
     second = dealt.select(group, F.col("_other").alias("_x"), F.col("_own").alias("_y"), F.col(item).alias("b"))
     unit = [group, "_x", "_y"]
     # Without the explicit shuffle the rows would stay partitioned by group alone.
-    return first.repartition(*unit).join(second.repartition(*unit), unit).filter("a < b").select(group, "a", "b")
+    return spread(first, total, *unit).join(spread(second, total, *unit), unit).filter("a < b").select(group, "a", "b")

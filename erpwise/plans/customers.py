@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erpwise.operators.pairs import pairs_within
+from erpwise.operators.spread import spread
 from erpwise.plans.common import shape
 from erpwise.session import checkpoint_dir
 from erpwise.sources.tables import Tables, as_tables
@@ -66,7 +67,7 @@ def customer_value_scores(source: Source, data_dir: str | None = None) -> DataFr
 def _baskets(t: Tables) -> tuple[DataFrame, DataFrame]:
     """Sales lines that belong to an order, and each order's products once."""
     lines = t["sales_order_detail"].select("sales_order_id", "product_id").filter("sales_order_id is not null")
-    return lines, lines.filter("product_id is not null").repartition("sales_order_id").distinct()
+    return lines, spread(lines.filter("product_id is not null"), t.rows("sales_order_detail"), "sales_order_id").distinct()
 
 
 def products_bought_together(source: Source, data_dir: str | None = None) -> DataFrame:
@@ -77,7 +78,7 @@ def products_bought_together(source: Source, data_dir: str | None = None) -> Dat
     """
     t = as_tables(source, data_dir)
     lines, baskets = _baskets(t)
-    pairs = pairs_within(baskets, "sales_order_id", "product_id").groupBy(F.col("a").alias("product_a"), F.col("b").alias("product_b"))
+    pairs = pairs_within(baskets, "sales_order_id", "product_id", total=t.rows("sales_order_detail")).groupBy(F.col("a").alias("product_a"), F.col("b").alias("product_b"))
     pairs = pairs.agg(F.count(F.lit(1)).alias("orders_together"))
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     every = lines.agg(F.count_distinct("sales_order_id")).scalar()
@@ -106,7 +107,7 @@ def frequent_baskets(source: Source, data_dir: str | None = None, min_share: flo
         return rows.groupBy(*key).agg(F.count(F.lit(1)).alias("orders")).filter(F.col("orders") >= least).checkpoint()
 
     common = baskets.join(frequent(baskets, "product_id"), "product_id", "left_semi")
-    pairs = pairs_within(common, "sales_order_id", "product_id")
+    pairs = pairs_within(common, "sales_order_id", "product_id", total=t.rows("sales_order_detail"))
     found = frequent(pairs, "a", "b")
     pairs = pairs.join(found, ["a", "b"], "left_semi").checkpoint()
     levels = [found.select(F.array("a", "b").alias("products"), "orders")]
