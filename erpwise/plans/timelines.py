@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from erpwise.operators.dedup import order_lines, stock_movements
 from erpwise.operators.nested import purchase_lines, unnest
 from erpwise.operators.running import running_total
+from erpwise.operators.spread import spread
 from erpwise.plans.common import shape
 from erpwise.plans.shared_sql import PURCHASE_LINES_CTE, SALES_LINES_CTE, STOCK_MOVEMENTS_CTE
 from erpwise.sources.tables import Tables, as_tables
@@ -106,6 +107,7 @@ def margin_at_last_purchase_price(source: Source, data_dir: str | None = None) -
     orders = t["sales_order_header"].select("sales_order_id", "order_date")
     month = F.trunc("order_date", "month").alias("month")
     lines = order_lines(t, "product_id", "order_qty", "line_total").join(orders, "sales_order_id").select("*", month)
+    lines = spread(lines.drop("sales_order_id"), t.rows("sales_order_detail"), "product_id", "month")
     bought = purchase_lines(t, ["product_id", "unit_price"], keep=["order_date"]).filter("product_id is not null and unit_price is not null")
     prices = bought.groupBy("product_id", F.col("order_date").alias("purchase_date")).agg(F.max("unit_price").alias("purchase_price"))
     last = orders.agg(F.max("order_date")).scalar()
