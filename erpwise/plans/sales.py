@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from erpwise.functions.measures import full_name
 from erpwise.operators.dedup import order_lines, sales_lines
+from erpwise.operators.spread import spread
 from erpwise.plans.common import asc, desc, shape
 from erpwise.plans.shared_sql import SALES_LINES_CTE
 from erpwise.sources.tables import Tables, as_tables
@@ -88,8 +89,10 @@ def customer_order_contents(source: Source, data_dir: str | None = None) -> Data
     per_line = order_lines(t, "product_id", "order_qty").groupBy("sales_order_id", "product_id").agg(
         F.sum("order_qty").alias("quantity")
     )
-    orders = t["sales_order_header"].select("sales_order_id", "customer_id")
-    joined = per_line.join(orders, "sales_order_id").join(people(t), "customer_id").join(_product_names(t), "product_id")
+    # Names meet the orders, which are far fewer than the lines.
+    buyers = t["sales_order_header"].select("sales_order_id", "customer_id").join(people(t), "customer_id").drop("customer_id")
+    joined = per_line.join(buyers, "sales_order_id").join(_product_names(t), "product_id")
+    joined = spread(joined, t.rows("sales_order_detail"), "sales_order_id")
     out = joined.groupBy("first_name", "last_name", "product", "sales_order_id").agg(F.sum("quantity").alias("quantity"))
     out = out.withColumn("customer", full_name("first_name", "last_name"))
     return shape(out, "customer string, product string, quantity bigint, sales_order_id bigint").orderBy(
