@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpwise.operators.dedup import order_lines
+from erpwise.operators.spread import spread
 from erpwise.sources.schemas import COPY_KEYS, TABLE_NAMES, key_column
 from erpwise.sources.tables import Tables, as_tables, conform
 from erpwise.sources.versions import current_version, new_version, publish
@@ -120,9 +121,9 @@ def sales_line_dedup(
 def with_order_and_product(lines: DataFrame, orders: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Sales lines that have an order, with its columns, the customer's store, the product's category, cost and margin."""
     cost = (F.col("order_qty") * F.col("standard_cost")).cast("decimal(38,4)")
+    # Stores meet the orders, which are far fewer than the lines.
     return (
-        lines.join(orders, "sales_order_id")
-        .join(stores, "customer_id", "left")
+        lines.join(orders.join(stores, "customer_id", "left"), "sales_order_id")
         .join(products, "product_id", "left")
         .select(
             "sales_order_detail_id", "sales_order_id", "order_date", "customer_id", "store_id", "territory_id", "product_id",
@@ -148,7 +149,7 @@ def sales_mart(source: Tables | SparkSession, data_dir: str | None = None, out_d
     stores = t["sales_customer"].select("customer_id", "store_id")
     products = t["product"].select("product_id", "category_name", "standard_cost")
     sales = with_order_and_product(lines, orders, stores, products)
-    sales.write.parquet(f"{target}/sales")
+    spread(sales, t.rows("sales_order_detail"), "sales_order_id").write.parquet(f"{target}/sales")
     publish(t.spark, out_dir, target)
     return t.spark.read.schema(sales.schema).parquet(f"{target}/sales")
 
